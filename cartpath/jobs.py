@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpath.config import CohortParams, PurchaseParams, ReportParams
-from cartpath.plans import cohorts, funnels
+from cartpath.plans import cohorts, funnels, purchases, reports, views, visitors
 from cartpath.sources.tables import read_table, replace_table, save_table
 
 COHORT = CohortParams()
@@ -143,4 +143,275 @@ def sessions_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_ = (PURCHASE, replace_table)
+
+# Product views ---------------------------------------------------------------
+
+
+def _page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "web_page_views")
+
+
+def _app_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "app_events")
+
+
+def web_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web product page views with the viewed product id."""
+    return views.web_product_views(_page_views(spark, data_dir), PURCHASE)
+
+
+def app_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App product views with the viewed product id."""
+    return views.app_product_views(_app_events(spark, data_dir), PURCHASE)
+
+
+def order_session_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web and app product views of each session of a valid recent order."""
+    return views.order_session_views(
+        read_table(spark, data_dir, "order_sessions"),
+        _page_views(spark, data_dir),
+        _app_events(spark, data_dir),
+        PURCHASE,
+    )
+
+
+def order_session_views_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-session views as a union: one row per web or app view."""
+    return views.order_session_views(
+        read_table(spark, data_dir, "order_sessions"),
+        _page_views(spark, data_dir),
+        _app_events(spark, data_dir),
+        PURCHASE,
+        merge="union",
+    )
+
+
+def daily_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily views and viewing sessions per product and source."""
+    return views.daily_product_views(_page_views(spark, data_dir), _app_events(spark, data_dir), PURCHASE)
+
+
+def top_viewed_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most viewed products of each day across web and app."""
+    return views.top_viewed_products_daily(
+        _page_views(spark, data_dir), _app_events(spark, data_dir), PURCHASE, REPORT.top_products_per_day
+    )
+
+
+def late_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows filed under a later day than their event time."""
+    return views.late_log_rows(_page_views(spark, data_dir), _app_events(spark, data_dir))
+
+
+def page_view_product_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How web page views resolve to a product id."""
+    return views.page_view_product_resolution(_page_views(spark, data_dir))
+
+
+def heavy_page_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors with an outsized share of a day's page views (crawler screen)."""
+    return views.heavy_page_viewers(_page_views(spark, data_dir), REPORT.heavy_viewer_min_share)
+
+
+# Bought versus viewed ----------------------------------------------------------
+
+
+def _eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.eligible_order_items(
+        read_table(spark, data_dir, "order_items"),
+        read_table(spark, data_dir, "gift_card_orders"),
+        PURCHASE,
+    )
+
+
+def _bought_viewed(spark: SparkSession, data_dir: str, dedupe: bool) -> DataFrame:
+    return purchases.bought_viewed(
+        read_table(spark, data_dir, "order_items"),
+        read_table(spark, data_dir, "gift_card_orders"),
+        read_table(spark, data_dir, "order_sessions"),
+        _page_views(spark, data_dir),
+        _app_events(spark, data_dir),
+        read_table(spark, data_dir, "listings"),
+        PURCHASE,
+        dedupe=dedupe,
+    )
+
+
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _bought_viewed(spark, data_dir, dedupe=True)
+
+
+def eligible_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchased lines that enter the bought-versus-viewed study."""
+    return _eligible(spark, data_dir)
+
+
+def bought_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every eligible line paired with every product viewed in its order's sessions,
+    stored as ``bought_viewed``."""
+    return save_table(_bought_viewed(spark, data_dir, dedupe=False), "bought_viewed")
+
+
+def bought_viewed_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated pair table every report reads, stored as ``bought_viewed_distinct``."""
+    return save_table(_pairs(spark, data_dir), "bought_viewed_distinct")
+
+
+def distinct_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair rows before and after deduplication."""
+    return purchases.distinct_row_count(_bought_viewed(spark, data_dir, dedupe=False))
+
+
+def unlisted_bought_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible lines whose listing is missing from the catalog."""
+    return purchases.unlisted_bought_items(_eligible(spark, data_dir), read_table(spark, data_dir, "listings"))
+
+
+def orders_without_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible orders that have no product view in their sessions."""
+    return purchases.orders_without_views(
+        _eligible(spark, data_dir),
+        read_table(spark, data_dir, "order_sessions"),
+        _page_views(spark, data_dir),
+        _app_events(spark, data_dir),
+        PURCHASE,
+    )
+
+
+def product_view_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: viewing sessions against eligible orders buying it."""
+    return purchases.product_view_to_purchase(
+        _page_views(spark, data_dir), _app_events(spark, data_dir), _eligible(spark, data_dir), PURCHASE
+    )
+
+
+def purchase_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date range, orders and buyers of the pair table."""
+    return reports.purchase_coverage(_pairs(spark, data_dir))
+
+
+def order_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair rows and distinct order-item keys."""
+    return reports.order_item_count(_pairs(spark, data_dir))
+
+
+def views_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session-product views per purchased item (truncated ratio)."""
+    return reports.views_per_item(_pairs(spark, data_dir))
+
+
+def order_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sessions, session days, bought and viewed products per order."""
+    return reports.order_engagement(_pairs(spark, data_dir))
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per (bought top category, viewed top category)."""
+    return reports.category_affinity(_pairs(spark, data_dir), REPORT.category_min_orders)
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per (bought product, other viewed product)."""
+    return reports.product_affinity(_pairs(spark, data_dir), REPORT.product_min_orders)
+
+
+def purchase_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per view-to-purchase lag in days."""
+    return reports.purchase_lag_histogram(_pairs(spark, data_dir))
+
+
+def purchase_lag_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View-to-purchase lag by bought category path."""
+    return reports.purchase_lag_by_category(_pairs(spark, data_dir))
+
+
+def same_day_purchase_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of orders placed the day the bought product was viewed."""
+    return reports.same_day_purchase_share(_pairs(spark, data_dir))
+
+
+def session_recency_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair rows with the recency rank of their session day."""
+    return reports.session_recency_ranks(_pairs(spark, data_dir))
+
+
+def earlier_session_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs from session days before the most recent one."""
+    return reports.earlier_session_pairs(_pairs(spark, data_dir))
+
+
+def previous_session_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs from each order's previous session day."""
+    return reports.previous_session_pairs(_pairs(spark, data_dir))
+
+
+def _previous(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.previous_session_views(_pairs(spark, data_dir), REPORT.previous_rank)
+
+
+def previous_session_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous-session pair rows with days to purchase, rebuilt as ``previous_session_views``."""
+    return replace_table(_previous(spark, data_dir), "previous_session_views")
+
+
+def previous_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category affinity on the previous session day."""
+    return reports.previous_category_affinity(_previous(spark, data_dir), REPORT.previous_category_min_orders)
+
+
+def previous_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product affinity on the previous session day, pairs in two or more orders."""
+    return reports.previous_product_affinity(_previous(spark, data_dir), REPORT.previous_product_min_orders)
+
+
+def order_view_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where pre-purchase views come from, by order session type."""
+    return reports.order_view_source_mix(_pairs(spark, data_dir))
+
+
+def post_order_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs whose view came after the order day."""
+    return reports.post_order_views(_pairs(spark, data_dir))
+
+
+def approx_purchase_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile lag per bought top category."""
+    return reports.approx_purchase_lag_quantiles(_pairs(spark, data_dir), REPORT.quantile_accuracy)
+
+
+# Visitor log ---------------------------------------------------------------------
+
+
+def visitor_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last active day and session count per visitor."""
+    return visitors.visitor_first_seen(_sessions(spark, data_dir))
+
+
+def visitor_session_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's sessions numbered in time order."""
+    return visitors.visitor_session_numbers(_sessions(spark, data_dir))
+
+
+def visitor_signed_in_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, signed-in sessions and accounts per visitor."""
+    return visitors.visitor_signed_in_counts(_sessions(spark, data_dir))
+
+
+def session_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session ids stored more than once."""
+    return visitors.session_duplicate_report(_sessions(spark, data_dir))
+
+
+def session_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders linked to each order-leading session."""
+    return visitors.session_order_counts(read_table(spark, data_dir, "order_sessions"))
+
+
+def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct visitors per day."""
+    return visitors.approx_daily_visitors(_sessions(spark, data_dir), REPORT.approx_rsd)
+
+
+def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors stitched into identity groups through shared accounts."""
+    return visitors.visitor_identity_groups(_sessions(spark, data_dir))

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from cartpath.config import MARKETPLACE_COUNTERS
 
-S, L, I, TS = T.StringType(), T.LongType(), T.IntegerType(), T.TimestampType()
+# Event times are wall-clock timestamps without a time zone, as the logs store them.
+S, L, I, TS = T.StringType(), T.LongType(), T.IntegerType(), T.TimestampNTZType()
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
