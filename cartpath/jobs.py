@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartpath.config import CohortParams, PurchaseParams, ReportParams
 from cartpath.plans import cohorts, funnels, purchases, reports, views, visitors
+from cartpath.sources.ingest import ingest_table
 from cartpath.sources.tables import read_table, replace_table, save_table
 
 COHORT = CohortParams()
@@ -415,3 +416,41 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors stitched into identity groups through shared accounts."""
     return visitors.visitor_identity_groups(_sessions(spark, data_dir))
+
+
+# Ingest ------------------------------------------------------------------------------
+
+
+def ingest_web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, repeat-free web session table, stored partitioned by session day."""
+    return ingest_table(spark, data_dir, "web_sessions")
+
+
+def ingest_web_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, repeat-free page view log, stored partitioned by landing day."""
+    return ingest_table(spark, data_dir, "web_page_views")
+
+
+def ingest_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, repeat-free app event log, stored partitioned by landing day."""
+    return ingest_table(spark, data_dir, "app_events")
+
+
+def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, repeat-free order lines, stored partitioned by order day."""
+    return ingest_table(spark, data_dir, "order_items")
+
+
+def ingest_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, repeat-free order-to-session links."""
+    return ingest_table(spark, data_dir, "order_sessions")
+
+
+def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing catalog as the lookup dimension."""
+    return ingest_table(spark, data_dir, "listings")
+
+
+def ingest_gift_card_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, repeat-free gift card purchase log."""
+    return ingest_table(spark, data_dir, "gift_card_orders")

@@ -92,7 +92,7 @@ def save_table(
         if replace_partitions:
             writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def replace_table(df: DataFrame, name: str) -> DataFrame:
