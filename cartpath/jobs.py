@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpath.config import CohortParams, PurchaseParams, ReportParams
-from cartpath.plans import cohorts, funnels, purchases, reports, views, visitors
+from cartpath.plans import cohorts, funnels, incremental, purchases, reports, views, visitors
 from cartpath.sources.ingest import ingest_table
 from cartpath.sources.tables import read_table, replace_table, save_table
 
@@ -454,3 +454,10 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_gift_card_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, repeat-free gift card purchase log."""
     return ingest_table(spark, data_dir, "gift_card_orders")
+
+
+def session_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard table maintained day by day; converges to ``session_facts``."""
+    return incremental.session_facts_incremental(
+        spark, _sessions(spark, data_dir), data_dir, COHORT
+    )
