@@ -147,3 +147,7 @@ def session_facts_incremental(
     if version is None:
         return _empty_facts(spark, sessions, p)
     return spark.read.parquet(version).select(*cohorts.SESSION_FACT_COLUMNS)
+
+
+# After every day is processed the table equals the full rebuild.
+SESSION_FACTS_INCREMENTAL_SQL = cohorts.SESSION_FACTS_SQL

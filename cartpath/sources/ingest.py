@@ -57,3 +57,13 @@ def ingest_table(
         clean, target or name, partition_by=part, replace_partitions=days is not None
     )
     return stored.select(*declared.fieldNames())
+
+
+# DuckDB statements of what each ingest stores: the distinct input rows.
+INGEST_WEB_SESSIONS_SQL = "SELECT DISTINCT * FROM web_sessions"
+INGEST_WEB_PAGE_VIEWS_SQL = "SELECT DISTINCT * FROM web_page_views"
+INGEST_APP_EVENTS_SQL = "SELECT DISTINCT * FROM app_events"
+INGEST_ORDER_ITEMS_SQL = "SELECT DISTINCT * FROM order_items"
+INGEST_ORDER_SESSIONS_SQL = "SELECT DISTINCT * FROM order_sessions"
+INGEST_LISTINGS_SQL = "SELECT DISTINCT * FROM listings"
+INGEST_GIFT_CARD_ORDERS_SQL = "SELECT DISTINCT * FROM gift_card_orders"

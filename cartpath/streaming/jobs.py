@@ -179,3 +179,32 @@ def stream_order_session_app_views(
     linked = app.join(links, "session_id").select("order_id", "session_id", "product_id", "dt")
     run_available(linked.writeStream.format("parquet").option("path", target), checkpoint)
     return spark.read.schema(linked.schema).parquet(target)
+
+
+# DuckDB statements of the final results once every landed file is processed.
+STREAM_PAGE_VIEW_INGEST_SQL = "SELECT DISTINCT * FROM web_page_views"
+STREAM_APP_EVENT_INGEST_SQL = "SELECT DISTINCT * FROM app_events"
+STREAM_DAILY_SESSION_FUNNEL_SQL = """
+WITH flagged AS (
+  SELECT dt, session_id,
+    CASE WHEN CAST(browse_products AS BIGINT) + view_product + search_products + save_product
+              + cart_add + cart_remove + view_cart + checkout_launch + checkout_order_review
+              + checkout_shipping + checkout_billing_and_payment + checkout_order_confirmation >= 1
+         THEN 1 ELSE 0 END AS has_marketplace,
+    CASE WHEN view_product > 0 THEN 1 ELSE 0 END AS has_view,
+    CASE WHEN cart_add > 0 THEN 1 ELSE 0 END AS has_cart_add,
+    CASE WHEN checkout_order_confirmation > 0 THEN 1 ELSE 0 END AS has_checkout
+  FROM web_sessions
+)
+SELECT dt, COUNT(DISTINCT session_id) AS sessions,
+       COUNT(DISTINCT CASE WHEN has_marketplace = 1 THEN session_id END) AS marketplace_sessions,
+       COUNT(DISTINCT CASE WHEN has_view = 1 THEN session_id END) AS view_sessions,
+       COUNT(DISTINCT CASE WHEN has_cart_add = 1 THEN session_id END) AS cart_add_sessions,
+       COUNT(DISTINCT CASE WHEN has_checkout = 1 THEN session_id END) AS checkout_sessions
+FROM flagged GROUP BY 1
+"""
+STREAM_DAILY_PRODUCT_VIEWS_SQL = V.DAILY_PRODUCT_VIEWS_SQL
+STREAM_ORDER_SESSION_APP_VIEWS_SQL = V.VIEWS_CTE + """
+SELECT o.order_id, o.session_id, a.product_id, a.dt
+FROM app_pv a JOIN order_sessions o ON a.session_id = o.session_id
+"""
