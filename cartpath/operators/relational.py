@@ -30,8 +30,9 @@ def not_in(
     result; a NULL left key is dropped unless the right side is empty.
     ``null_aware=False`` gives plain NOT EXISTS (left_anti) semantics.
 
-    The two facts about the right side (any rows, any NULL) are scalar
-    subqueries evaluated once; the membership test is a regular anti join.
+    What SQL needs to know about the right side (empty, holds a NULL, or
+    neither) is one scalar subquery evaluated once; the membership test is a
+    regular anti join.
     """
     right_col = right_col or left_col
     keys = right.select(F.col(right_col).alias("__key"))
@@ -39,15 +40,15 @@ def not_in(
     kept = left.join(keys.where(F.col("__key").isNotNull()), cond, "left_anti")
     if not null_aware:
         return kept
-    summary = keys.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("__key").isNull()).alias("nulls"),
-    )
-    right_rows = summary.select("rows").scalar()
-    right_nulls = summary.select("nulls").scalar()
+    # 0: right side empty (keep everything); 1: no NULL key (keep non-NULL
+    # left keys); 2: a NULL key (keep nothing).
+    state = keys.agg(
+        F.when(F.count(F.lit(1)) == 0, F.lit(0))
+        .when(F.count_if(F.col("__key").isNull()) == 0, F.lit(1))
+        .otherwise(F.lit(2))
+    ).scalar()
     return kept.where(
-        (right_rows == F.lit(0))
-        | ((right_nulls == F.lit(0)) & F.col(left_col).isNotNull())
+        (state == F.lit(0)) | ((state == F.lit(1)) & F.col(left_col).isNotNull())
     )
 
 
