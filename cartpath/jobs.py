@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartpath.config import CohortParams, PurchaseParams, ReportParams
 from cartpath.plans import cohorts, funnels, incremental, purchases, reports, views, visitors
 from cartpath.sources.ingest import ingest_table
-from cartpath.sources.tables import read_table, replace_table, save_table
+from cartpath.sources.tables import materialize, read_table, replace_table, save_table
 
 COHORT = CohortParams()
 PURCHASE = PurchaseParams()
@@ -25,11 +25,21 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_sessions")
 
 
-def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def _cohort_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = _sessions(spark, data_dir)
     return cohorts.cohort_sessions(sessions, cohorts.new_visitors(sessions, COHORT), COHORT)
 
 
+def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort's sessions, computed once per job and stored.
+
+    Every plan over the cohort reads it several times (visitor aggregates
+    joined back to the rows); stored, the lookback-year scan and the NOT IN
+    behind it run once instead of once per use.
+    """
+    return materialize(_cohort_plan(spark, data_dir), "cohort_sessions", data_dir)
+
+
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.session_facts(_cohort(spark, data_dir), COHORT)
 
@@ -49,7 +59,7 @@ def new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation-window sessions of the cohort, stored as ``cohort_sessions``."""
-    return save_table(_cohort(spark, data_dir), "cohort_sessions")
+    return save_table(_cohort_plan(spark, data_dir), "cohort_sessions")
 
 
 def one_time_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

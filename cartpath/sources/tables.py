@@ -9,6 +9,7 @@ reach, so a stored table also cuts the lineage of the plan that produced it.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,6 +96,18 @@ def save_table(
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def materialize(df: DataFrame, name: str, source: str) -> DataFrame:
+    """Store an intermediate result of the tables at ``source`` once and read it back.
+
+    A plan that uses the same expensive subplan several times (a self join,
+    a join back of its own aggregates) then scans the stored rows instead of
+    recomputing the subplan for every use, and its lineage is cut. The folder
+    is keyed by ``source`` so inputs from different folders never share it.
+    """
+    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return save_table(df, f"work/{name}/{key}")
+
+
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Drop-and-rebuild a stored table (same effect as an overwrite)."""
     return save_table(df, name)
@@ -106,16 +119,38 @@ def as_date(col: str | Column) -> Column:
     return c.cast("date")
 
 
+def _text_day_superset(c: Column, start: _dt.date, end: _dt.date) -> Column | None:
+    """A string predicate true for every text whose date lies in ``[start, end]``.
+
+    A text parsed as a date in a year ``y`` between 1000 and 9999 either starts
+    with the digits of ``y`` (so it sorts in ``[str(start.year), str(end.year + 1))``)
+    or starts below ``'1'`` (leading whitespace, a sign or zero-padded year
+    digits). The predicate is a plain comparison on the raw column, so Parquet
+    row-group statistics can skip data far outside the range; the exact date
+    test still runs on what is read. ``None`` when no such bound exists.
+    """
+    if start.year < 1000 or end.year >= 9999:
+        return None
+    lo, hi = str(start.year), str(end.year + 1)
+    return ((c >= F.lit(lo)) & (c < F.lit(hi))) | (c < F.lit("1"))
+
+
 def scan_date_range(
     df: DataFrame, start: _dt.date, end: _dt.date | None = None, col: str = "dt"
 ) -> DataFrame:
     """Rows whose day column, read as a date, lies in ``[start, end]``.
 
     ``end=None`` leaves the range open. On a table partitioned by ``col`` the
-    predicate prunes partitions; NULL days never qualify.
+    predicate prunes partitions; on a string day column of a file table a
+    closed range also adds a year-bounded text comparison that the Parquet
+    reader can push down. NULL days never qualify.
     """
     d = as_date(col)
     cond = d >= F.lit(start)
     if end is not None:
         cond = cond & (d <= F.lit(end))
+        if isinstance(df.schema[col].dataType, T.StringType):
+            coarse = _text_day_superset(F.col(col), start, end)
+            if coarse is not None:
+                cond = coarse & cond
     return df.where(cond)

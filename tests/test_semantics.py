@@ -42,6 +42,30 @@ def keys(df, *cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=str)
 
 
+# Day ranges --------------------------------------------------------------------
+
+
+def test_date_range_scan_matches_plain_date_test(spark):
+    import datetime as dt
+
+    from cartpath.sources.tables import scan_date_range
+
+    # Every text below reads as a valid date; the padded, signed and short
+    # spellings must still be matched by their date, not their text.
+    texts = [
+        "2021-01-01", "2021-01-14", "2021-01-15", "2020-12-31", "2021-1-5",
+        " 2021-01-05", "2021-01-05 ", "02021-01-05", "+2021-01-05", "2021",
+        "2021-01", "2021-01-05T10:00:00", "1999-01-05", "2022-01-05", "12021-01-05",
+    ]
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "dt string")
+    start, end = dt.date(2021, 1, 1), dt.date(2021, 1, 14)
+    want = df.where(F.col("dt").cast("date").between(F.lit(start), F.lit(end)))
+    assert keys(scan_date_range(df, start, end), "dt") == keys(want, "dt")
+    assert keys(scan_date_range(df, start), "dt") == keys(
+        df.where(F.col("dt").cast("date") >= F.lit(start)), "dt"
+    )
+
+
 # NOT IN ------------------------------------------------------------------------
 
 
