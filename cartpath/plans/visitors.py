@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartpath.config import ReportParams
 from cartpath.functions.columns import signed_in
 from cartpath.operators.relational import number_rows
+from cartpath.sources.tables import remove_run_folder, run_folder, save_at
 
 
 def visitor_first_seen(sessions: DataFrame) -> DataFrame:
@@ -106,37 +107,58 @@ def identity_links(sessions: DataFrame) -> DataFrame:
     )
 
 
-def visitor_identity_groups(sessions: DataFrame, max_rounds: int = 64) -> DataFrame:
+def visitor_identity_groups(sessions: DataFrame) -> DataFrame:
     """Connected groups of visitors and accounts; each visitor gets its group's
     smallest visitor id, and the group's visitor and account counts.
 
-    Min-label propagation: every visitor starts with its own id as label; a
-    round gives each account the smallest label of its visitors and then each
-    visitor the smallest label of its accounts. Labels only decrease, and the
-    loop stops when a round changes none, so the labels are exact component
-    minima. Rounds are bounded by the graph's diameter; the edge table is
-    checkpointed once and each round's labels are checkpointed to cut lineage.
+    Min-label propagation with pointer jumping: every visitor starts with its
+    own id as label; a round gives each account the smallest label of its
+    visitors, each visitor the smallest label of its accounts, and then the
+    label of the visitor its label names (itself a visitor of the same group,
+    often already relabelled lower), which roughly halves long chains per
+    round. Labels only decrease and always name a visitor of the group, so
+    the loop ends (when a round changes none) with exact component minima.
+    The edge table is stored once and each round's labels are stored to cut
+    lineage, in a folder of this run under the shared checkpoint folder; a
+    round's labels are deleted once the next round's are stored.
     """
-    edges = identity_links(sessions).checkpoint()
-    labels = edges.select("visitor_id").distinct().withColumn("label", F.col("visitor_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    spark = sessions.sparkSession
+    folder = run_folder(spark, "identity_groups")
+    edges = save_at(identity_links(sessions), f"{folder}/edges")
+    labels = save_at(
+        edges.select("visitor_id").distinct().withColumn("label", F.col("visitor_id")),
+        f"{folder}/labels-0",
+    )
+    previous = f"{folder}/labels-0"
+    round_no = 0
+    while True:
+        round_no += 1
         user_labels = (
             edges.join(labels, "visitor_id").groupBy("user_id").agg(F.min("label").alias("label"))
         )
         proposed = (
             edges.join(user_labels, "user_id").groupBy("visitor_id").agg(F.min("label").alias("new_label"))
         )
-        step = labels.join(proposed, "visitor_id").select(
-            "visitor_id",
-            F.least(F.col("label"), F.col("new_label")).alias("label"),
-            (F.col("new_label") < F.col("label")).alias("changed"),
-        ).checkpoint()
-        labels = step.select("visitor_id", "label")
+        hop = labels.join(proposed, "visitor_id").select(
+            "visitor_id", "label", F.least(F.col("label"), F.col("new_label")).alias("next")
+        )
+        parent = hop.select(F.col("visitor_id").alias("__parent"), F.col("next").alias("__parent_next"))
+        jumped = F.least(F.col("next"), F.coalesce(F.col("__parent_next"), F.col("next")))
+        step = (
+            hop.join(parent, F.col("next") == F.col("__parent"), "left")
+            .select(
+                "visitor_id",
+                jumped.alias("new_label"),
+                (jumped < F.col("label")).alias("changed"),
+            )
+        )
+        current = f"{folder}/labels-{round_no}"
+        step = save_at(step, current)
+        remove_run_folder(spark, previous)
+        previous = current
+        labels = step.select("visitor_id", F.col("new_label").alias("label"))
         if step.where(F.col("changed")).isEmpty():
             break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
     visitors = labels.groupBy("label").agg(F.count(F.lit(1)).alias("visitors"))
     users = (
         edges.join(labels, "visitor_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,30 @@ def materialize(df: DataFrame, name: str, source: str) -> DataFrame:
     return save_table(df, f"work/{name}/{key}")
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder, unique to this call, for the work tables of one run of ``name``."""
+    return stored_path(spark, f"work/{name}/{uuid.uuid4().hex}")
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by ``run_folder`` (and nothing else) once it is no longer read."""
+    if f"/{STORE_SUBDIR}/work/" not in path:
+        raise ValueError(f"not a run folder: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def save_at(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored rows.
+
+    Unlike ``DataFrame.checkpoint`` the stored rows carry their real size, so
+    an iterative job's size estimates never compound from round to round.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Drop-and-rebuild a stored table (same effect as an overwrite)."""
     return save_table(df, name)

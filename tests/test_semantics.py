@@ -411,3 +411,52 @@ def test_orders_from_parameter(spark):
     items, gifts, *_ = _pair_inputs(spark)
     early = purchases.eligible_order_items(items, gifts, PurchaseParams(orders_from="2021-03-01"))
     assert ("14",) in keys(early, "order_id")
+
+
+# Identity groups -------------------------------------------------------------
+
+
+def test_identity_groups_match_union_find_on_long_chains(spark):
+    from cartpath.plans import visitors
+
+    # Made-up sign-ins: a 150-visitor chain (each account shared by two
+    # neighbouring visitors, ids numbered against the chain's order), a star,
+    # singletons and rows missing one of the ids.
+    rows = []
+    n = 150
+    for i in range(n):
+        v = f"v{(i * 37) % n:04d}"
+        rows.append((v, 1000 + i))
+        if i + 1 < n:
+            rows.append((f"v{((i + 1) * 37) % n:04d}", 1000 + i))
+    rows += [(f"s{i}", 5000) for i in range(5)] + [("solo", 6000), ("solo", 6000)]
+    rows += [("nouser", None), (None, 7000)]
+    sessions = sessions_df(
+        spark,
+        [{"session_id": f"x{k}", "visitor_id": v, "user_id": u, "dt": "2021-01-01"}
+         for k, (v, u) in enumerate(rows)],
+    )
+
+    parent: dict = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    edges = {(v, u) for v, u in rows if v is not None and u is not None}
+    for v, u in edges:
+        a, b = find(("v", v)), find(("u", u))
+        if a != b:
+            parent[a] = b
+    members: dict = {}
+    for v, u in edges:
+        members.setdefault(find(("v", v)), (set(), set()))
+        members[find(("v", v))][0].add(v)
+        members[find(("v", v))][1].add(u)
+    want = sorted(
+        (v, min(vs), len(vs), len(us)) for vs, us in members.values() for v in vs
+    )
+    got = visitors.visitor_identity_groups(sessions)
+    assert keys(got, "visitor_id", "group_id", "visitors", "users") == sorted(want, key=str)
