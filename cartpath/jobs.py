@@ -37,7 +37,7 @@ def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     joined back to the rows); stored, the lookback-year scan and the NOT IN
     behind it run once instead of once per use.
     """
-    return materialize(_cohort_plan(spark, data_dir), "cohort_sessions", data_dir)
+    return materialize(_cohort_plan(spark, data_dir), "cohort_sessions")
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:

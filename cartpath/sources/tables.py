@@ -9,7 +9,6 @@ reach, so a stored table also cuts the lineage of the plan that produced it.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 import os
 import uuid
 
@@ -97,16 +96,15 @@ def save_table(
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def materialize(df: DataFrame, name: str, source: str) -> DataFrame:
-    """Store an intermediate result of the tables at ``source`` once and read it back.
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate result once, in a folder of its own, and read it back.
 
     A plan that uses the same expensive subplan several times (a self join,
     a join back of its own aggregates) then scans the stored rows instead of
-    recomputing the subplan for every use, and its lineage is cut. The folder
-    is keyed by ``source`` so inputs from different folders never share it.
+    recomputing the subplan for every use, and its lineage is cut. Each call
+    gets a new folder, so jobs running at the same time never share one.
     """
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return save_table(df, f"work/{name}/{key}")
+    return save_at(df, run_folder(df.sparkSession, name))
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
