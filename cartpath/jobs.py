@@ -127,6 +127,11 @@ def visitor_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.visitor_drilldown(_facts(spark, data_dir), size=REPORT.drilldown_size)
 
 
+def visitor_channel_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often cohort visitors return through another channel than their first."""
+    return funnels.visitor_channel_switches(_facts(spark, data_dir))
+
+
 def repeat_bucket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort visitors and sessions per visitor type and repeat bucket."""
     return funnels.repeat_bucket_distribution(_facts(spark, data_dir))
@@ -375,6 +380,11 @@ def previous_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.previous_product_affinity(_previous(spark, data_dir), REPORT.previous_product_min_orders)
 
 
+def order_lag_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View-to-purchase lag by the device and type of the order's sessions."""
+    return reports.order_lag_by_device(_pairs(spark, data_dir))
+
+
 def order_view_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where pre-purchase views come from, by order session type."""
     return reports.order_view_source_mix(_pairs(spark, data_dir))

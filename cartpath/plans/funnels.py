@@ -141,6 +141,24 @@ def repeat_bucket_distribution(facts: DataFrame) -> DataFrame:
     )
 
 
+def visitor_channel_switches(facts: DataFrame) -> DataFrame:
+    """Later sessions of cohort visitors by first-touch channel and session channel.
+
+    Every dashboard row after a visitor's first (``session_rank > 1``) is
+    compared with the visitor's first-touch channel; ``switched`` is true when
+    the two differ (NULL channels compare as values). Counts are later
+    sessions and distinct visitors per (first channel, session channel), so
+    the share of return visits arriving through another channel can be read
+    per acquisition channel.
+    """
+    later = facts.where(F.col("session_rank") > 1)
+    return later.groupBy("first_channel", "session_channel").agg(
+        (~F.col("first_channel").eqNullSafe(F.col("session_channel"))).alias("switched"),
+        F.count(F.lit(1)).alias("later_sessions"),
+        F.count_distinct("visitor_id").alias("visitors"),
+    )
+
+
 def _distinct_sessions_with(
     rows: DataFrame, keys: list[str], flags: dict[str, Column], total: str = "sessions"
 ) -> DataFrame:
@@ -314,6 +332,12 @@ SELECT visitor_type, repeat_times, COUNT(DISTINCT visitor_id) AS visitors,
 FROM session_facts GROUP BY 1, 2
 """
 
+VISITOR_CHANNEL_SWITCHES_SQL = cohorts.COHORT_CTE + """
+SELECT first_channel, session_channel, first_channel IS DISTINCT FROM session_channel AS switched,
+       COUNT(*) AS later_sessions, COUNT(DISTINCT visitor_id) AS visitors
+FROM session_facts WHERE session_rank > 1 GROUP BY 1, 2
+"""
+
 SESSION_FLAGS_CTE = """
 WITH flagged AS (
   SELECT *,

@@ -54,6 +54,8 @@ ODD_CHECKED = [
     "visitor_session_numbers",
     "visitor_identity_groups",
     "late_log_rows",
+    "order_lag_by_device",
+    "visitor_channel_switches",
 ]
 
 
