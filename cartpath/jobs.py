@@ -254,9 +254,17 @@ def _bought_viewed(spark: SparkSession, data_dir: str, dedupe: bool) -> DataFram
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated pair table as a plan, for reports that read it once."""
     return _bought_viewed(spark, data_dir, dedupe=True)
 
 
+def _stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated pair table computed once and stored, for reports that
+    read it twice (recency ranks or order lags joined back to the rows), so
+    the page-view and app-event scans behind it run once."""
+    return materialize(_pairs(spark, data_dir), "bought_viewed_distinct")
+
+
 def eligible_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchased lines that enter the bought-versus-viewed study."""
     return _eligible(spark, data_dir)
@@ -338,7 +346,7 @@ def purchase_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_lag_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """View-to-purchase lag by bought category path."""
-    return reports.purchase_lag_by_category(_pairs(spark, data_dir))
+    return reports.purchase_lag_by_category(_stored_pairs(spark, data_dir))
 
 
 def same_day_purchase_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,21 +356,21 @@ def same_day_purchase_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_recency_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair rows with the recency rank of their session day."""
-    return reports.session_recency_ranks(_pairs(spark, data_dir))
+    return reports.session_recency_ranks(_stored_pairs(spark, data_dir))
 
 
 def earlier_session_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs from session days before the most recent one."""
-    return reports.earlier_session_pairs(_pairs(spark, data_dir))
+    return reports.earlier_session_pairs(_stored_pairs(spark, data_dir))
 
 
 def previous_session_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs from each order's previous session day."""
-    return reports.previous_session_pairs(_pairs(spark, data_dir))
+    return reports.previous_session_pairs(_stored_pairs(spark, data_dir))
 
 
 def _previous(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.previous_session_views(_pairs(spark, data_dir), REPORT.previous_rank)
+    return reports.previous_session_views(_stored_pairs(spark, data_dir), REPORT.previous_rank)
 
 
 def previous_session_views(spark: SparkSession, data_dir: str) -> DataFrame:
