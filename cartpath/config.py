@@ -111,3 +111,25 @@ class ReportParams:
     approx_exact_below: int = 2000
     quantile_accuracy: int = 10000
     cohort_weeks_base: _dt.date = field(default_factory=lambda: _d("2021-01-01"))
+
+
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for running the jobs over ``input_bytes`` of raw logs.
+
+    The initial shuffle partition count is sized so each partition holds about
+    ``target_partition_bytes`` of the input; adaptive execution then coalesces
+    small partitions, splits skewed ones (a crawler visitor, a hot product) in
+    sort-merge joins, and broadcasts a join side only when its measured
+    runtime size is under the threshold.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }

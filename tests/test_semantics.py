@@ -460,3 +460,13 @@ def test_identity_groups_match_union_find_on_long_chains(spark):
     )
     got = visitors.visitor_identity_groups(sessions)
     assert keys(got, "visitor_id", "group_id", "visitors", "users") == sorted(want, key=str)
+
+
+def test_cluster_settings_scale_shuffle_partitions_with_input():
+    from cartpath.config import cluster_settings
+
+    small = cluster_settings(1 << 30)
+    large = cluster_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
