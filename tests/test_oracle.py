@@ -29,35 +29,6 @@ CHECKED = sorted(
     }
 )
 
-# The pipelines whose NULL, repeat and casing rules the odd tables exercise.
-ODD_CHECKED = [
-    "new_visitors",
-    "cohort_sessions",
-    "session_facts",
-    "one_time_funnel",
-    "repeat_funnel",
-    "visitor_funnel",
-    "daily_channel_funnel",
-    "eligible_order_items",
-    "order_session_views",
-    "order_session_views_union",
-    "bought_viewed",
-    "bought_viewed_distinct",
-    "distinct_row_count",
-    "session_recency_ranks",
-    "previous_product_affinity",
-    "purchase_lag_by_category",
-    "orders_without_views",
-    "product_view_to_purchase",
-    "page_view_product_resolution",
-    "session_duplicate_report",
-    "visitor_session_numbers",
-    "visitor_identity_groups",
-    "late_log_rows",
-    "order_lag_by_device",
-    "visitor_channel_switches",
-]
-
 
 def test_every_statement_has_a_job():
     assert len(CHECKED) >= 55
@@ -68,7 +39,8 @@ def test_matches_statement_sf001(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), _statement(name), sf001)
 
 
-@pytest.mark.parametrize("name", ODD_CHECKED)
+# The odd tables carry NULL keys, repeated rows and repeated keys.
+@pytest.mark.parametrize("name", CHECKED)
 def test_matches_statement_odd(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), _statement(name), odd)
 
