@@ -8,9 +8,15 @@ window the job
 2. stores the day's rows of member visitors in a cohort-row table, partition
    = day;
 3. recomputes the dashboard rows of just the visitors with a row that day,
-   from all their stored cohort rows, and merges them into the previous
-   version of the table (rows of untouched visitors are carried over);
-4. writes the merged table as a new version and records the day as done.
+   from all their stored cohort rows, and stores them as that day's facts
+   partition;
+4. records the day as done.
+
+The table is read as, for every visitor, the rows of the latest day
+partition holding that visitor: a visitor's rows are recomputed whole
+whenever they gain a row, and days arrive in order, so the latest partition
+holds their current rows. A day therefore writes only the rows of the
+visitors it touched, never the whole table again.
 
 Every step overwrites what it wrote for that day, so processing a day twice,
 or stopping and restarting between days, ends in the same table; after the
@@ -53,9 +59,30 @@ class FactsState:
         self.members = f"{self.base}/members"
         self.rows = f"{self.base}/cohort_rows"
         self.progress = f"{self.base}/progress"
+        self.facts = f"{self.base}/facts"
 
     def facts_path(self, day: str) -> str:
-        return f"{self.base}/facts/day={day}"
+        return f"{self.facts}/day={day}"
+
+    def current_facts(self, empty: DataFrame) -> DataFrame:
+        """For every visitor, the rows of the latest day partition holding them.
+
+        ``empty`` is an empty table with the dashboard columns. The latest day
+        per visitor is found from the distinct (visitor, day) pairs and joined
+        back on both columns, so a visitor with many rows is spread over as
+        many join keys as it has stored days.
+        """
+        if not path_exists(self.spark, self.facts):
+            return empty
+        schema = T.StructType([*empty.schema.fields, T.StructField("day", T.StringType())])
+        rows = self.spark.read.schema(schema).parquet(self.facts)
+        latest = (
+            rows.select("visitor_id", "day")
+            .distinct()
+            .groupBy("visitor_id")
+            .agg(F.max_by("day", as_date("day")).alias("day"))
+        )
+        return rows.join(latest, ["visitor_id", "day"]).select(*cohorts.SESSION_FACT_COLUMNS)
 
     def last_done(self) -> tuple[str | None, str | None]:
         """(last completed day, facts version path) or (None, None)."""
@@ -79,11 +106,10 @@ def merge_day(
     state: FactsState,
     sessions: DataFrame,
     day: str,
-    previous: str | None,
     p: CohortParams,
     lookback: DataFrame,
-) -> str:
-    """Fold arriving day ``day`` into the table; returns the new version path.
+) -> None:
+    """Fold arriving day ``day`` into the table.
 
     ``lookback`` holds the distinct visitor ids of the lookback year.
     """
@@ -93,21 +119,14 @@ def merge_day(
         active = day_rows.select("visitor_id", "dt").distinct()
         replace_days(not_in(active, lookback, "visitor_id", null_aware=p.null_aware), state.members)
     if not path_exists(spark, state.members):
-        return previous
+        return
     members = spark.read.parquet(state.members).select("visitor_id").distinct()
     todays = day_rows.join(members, "visitor_id", "left_semi").select(*sessions.columns)
     replace_days(todays, state.rows)
     stored_rows = spark.read.schema(sessions.schema).parquet(state.rows).select(*sessions.columns)
     affected = todays.select("visitor_id").distinct()
     recomputed = cohorts.session_facts(stored_rows.join(affected, "visitor_id", "left_semi"), p)
-    if previous is not None:
-        kept = spark.read.parquet(previous).join(affected, "visitor_id", "left_anti")
-        merged = kept.select(*cohorts.SESSION_FACT_COLUMNS).unionByName(recomputed)
-    else:
-        merged = recomputed
-    target = state.facts_path(day)
-    merged.write.mode("overwrite").parquet(target)
-    return target
+    recomputed.write.mode("overwrite").parquet(state.facts_path(day))
 
 
 def session_facts_incremental(
@@ -118,7 +137,7 @@ def session_facts_incremental(
     ``source`` names the input (its location) and keys the stored state.
     """
     state = FactsState(spark, source)
-    last_day, version = state.last_done()
+    last_day, _ = state.last_done()
     days = [
         r["dt"]
         for r in sessions.select("dt").distinct().orderBy(as_date("dt")).collect()
@@ -140,13 +159,11 @@ def session_facts_incremental(
                     .distinct()
                     .checkpoint()
                 )
-            version = merge_day(state, sessions, day, version, p, lookback)
-            state.record(day, version)
+            merge_day(state, sessions, day, p, lookback)
+            state.record(day, state.facts)
         elif day == last_pending:
-            state.record(day, version)
-    if version is None:
-        return _empty_facts(spark, sessions, p)
-    return spark.read.parquet(version).select(*cohorts.SESSION_FACT_COLUMNS)
+            state.record(day, state.facts)
+    return state.current_facts(_empty_facts(spark, sessions, p))
 
 
 # After every day is processed the table equals the full rebuild.

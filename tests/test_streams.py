@@ -135,11 +135,10 @@ def test_incremental_day_processed_twice(spark):
     s = _journeys(spark)
     state = incremental.FactsState(spark, f"journeys-{os.getpid()}-twice")
     lookback = s.where("dt between '2020-12-30' and '2020-12-31'").select("visitor_id").distinct()
-    v = None
     for day in ["2021-01-01", "2021-01-02", "2021-01-02", "2021-01-03", "2021-01-04", "2021-01-05", "2021-01-05", "2021-01-06"]:
-        v = incremental.merge_day(state, s, day, v, SHORT, lookback)
+        incremental.merge_day(state, s, day, SHORT, lookback)
     full = cohorts.session_facts(cohorts.cohort_sessions(s, cohorts.new_visitors(s, SHORT), SHORT), SHORT)
-    got = spark.read.parquet(v).select(*cohorts.SESSION_FACT_COLUMNS)
+    got = state.current_facts(cohorts.session_facts(s.limit(0), SHORT))
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
 
 
