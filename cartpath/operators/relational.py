@@ -4,9 +4,9 @@
   ordinary anti join (shuffled or broadcast as adaptive execution decides)
   instead of Spark's null-aware anti join, which always broadcasts the
   subquery side whatever its size.
-* ``dense_rank_within`` and ``number_rows``: per-group ranks whose window
-  only ever holds a bounded number of rows, so one hot group (a crawler
-  visitor, a huge order) never lands whole in a single task's window buffer.
+* ``dense_rank_within`` and ``number_rows``: per-group ranks whose windows
+  never hold a whole group, so one hot group (a crawler visitor, a huge
+  order) never lands whole in a single task's window buffer.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartpath.sources.tables import run_folder, save_at
+
 
 def not_in(
     left: DataFrame,
@@ -100,23 +102,37 @@ def number_rows(
 
     Same result as ``row_number() over (partition by group order by bucket,
     tiebreak)`` when rows equal in all three columns are interchangeable
-    (exact copies). The work is split in two bounded windows: rows are
-    numbered within (group, bucket), and each bucket is offset by the row
-    count of the group's earlier buckets, taken from a per-(group, bucket)
-    summary. With a day as the bucket, a visitor holding millions of sessions
-    is spread over as many tasks as it has active days.
+    (exact copies). No task ever holds a whole group: rows are range
+    partitioned on (group, bucket, tiebreak), so a visitor holding a third of
+    all sessions, even on one day, spans many partitions; rows are numbered
+    within their (partition, group, bucket) slice, and each slice is offset
+    by the row count of the group's earlier slices, taken from a summary with
+    one row per slice. The numbered slices are stored once (in a run folder
+    under the checkpoint folder) before the summary is taken, because a range
+    partitioning computed twice may draw different bounds and so different
+    slices.
     """
-    per_bucket = df.groupBy(group_col, bucket_col).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(group_col).orderBy(F.col(bucket_col).asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_last() for c in (group_col, bucket_col, tiebreak_col)]
+    ranged = df.repartitionByRange(parts, *order).withColumn("__part", F.spark_partition_id())
+    within = Window.partitionBy("__part", group_col, bucket_col).orderBy(
+        F.col(tiebreak_col).asc_nulls_last()
+    )
+    numbered = save_at(
+        ranged.withColumn("__local", F.row_number().over(within)), run_folder(spark, "row_numbers")
     )
-    offsets = per_bucket.select(
+    slices = numbered.groupBy(group_col, bucket_col, "__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(group_col).orderBy(
+        F.col(bucket_col).asc_nulls_last(), F.col("__part")
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
         group_col,
         bucket_col,
+        "__part",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
     )
-    joined = _join_back(df, offsets, [group_col, bucket_col], "__offset")
-    within = Window.partitionBy(group_col, bucket_col).orderBy(F.col(tiebreak_col).asc_nulls_last())
-    return joined.withColumn(
-        name, (F.col("__offset") + F.row_number().over(within)).cast("int")
-    ).drop("__offset")
+    joined = _join_back(numbered, offsets, [group_col, bucket_col, "__part"], "__offset")
+    return joined.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop(
+        "__part", "__local", "__offset"
+    )

@@ -1,11 +1,11 @@
 """Visitor-level views of the web session log.
 
 Every aggregate here is keyed by visitor or session and combines map-side;
-the one ordered numbering (``visitor_session_numbers``) uses the per-day
-split of ``cartpath.operators.relational.number_rows`` so a crawler-like
-visitor is numbered by many tasks. Identity stitching is an iterative
-min-label propagation over the visitor-account graph, one pair of grouped
-joins per round, with lineage cut at every round.
+the one ordered numbering (``visitor_session_numbers``) uses the
+range-partitioned slices of ``cartpath.operators.relational.number_rows`` so
+a crawler-like visitor is numbered by many tasks. Identity stitching is an
+iterative min-label propagation with pointer jumping over the
+visitor-account graph, with lineage cut at every round.
 """
 
 from __future__ import annotations

@@ -256,6 +256,10 @@ def test_first_touch_constant_within_visitor(spark, sf001):
 def test_number_rows_equals_row_number(spark):
     rows = [("v1", f"2021-01-0{d}", f"s{d}{i}") for d in range(1, 6) for i in range(d)]
     rows += [("v2", "2021-01-01", "a"), ("v2", "2021-01-01", "a"), ("v3", None, "z"), ("v3", "2021-01-02", "y")]
+    # A hot group: thousands of rows on one day, more than one range partition holds.
+    rows += [("hot", "2021-01-01", f"t{i:05d}") for i in range(3000)]
+    rows += [("hot", "2021-01-02", f"t{i:05d}") for i in range(500)]
+    rows += [(None, "2021-01-01", "n1"), (None, "2021-01-01", "n2"), ("v4", "2021-01-01", None), ("v4", "2021-01-01", "b")]
     df = spark.createDataFrame(rows, "g string, b string, t string")
     got = number_rows(df, "g", "b", "t", "n")
     w = Window.partitionBy("g").orderBy(F.col("b").asc_nulls_last(), F.col("t").asc_nulls_last())
