@@ -39,7 +39,10 @@ def not_in(
     right_col = right_col or left_col
     keys = right.select(F.col(right_col).alias("__key"))
     cond = F.col(left_col) == F.col("__key")
-    kept = left.join(keys.where(F.col("__key").isNotNull()), cond, "left_anti")
+    # Distinct keys: partial aggregation reduces the (often much larger)
+    # right side to one row per key and task before it is shuffled or broadcast.
+    members = keys.where(F.col("__key").isNotNull()).distinct()
+    kept = left.join(members, cond, "left_anti")
     if not null_aware:
         return kept
     # 0: right side empty (keep everything); 1: no NULL key (keep non-NULL
