@@ -57,7 +57,7 @@ def not_in(
     )
 
 
-def _join_back(df: DataFrame, lookup: DataFrame, cols: Sequence[str], extra: str) -> DataFrame:
+def join_back(df: DataFrame, lookup: DataFrame, cols: Sequence[str], extra: str) -> DataFrame:
     """``df`` with column ``extra`` of ``lookup`` matched null-safely on ``cols``.
 
     ``lookup`` holds one row per key, so rows are never multiplied.
@@ -91,7 +91,7 @@ def dense_rank_within(
         .distinct()
         .withColumn(name, F.dense_rank().over(Window.partitionBy(group_col).orderBy(order)))
     )
-    return _join_back(df, ranks, [group_col, order_col], name)
+    return join_back(df, ranks, [group_col, order_col], name)
 
 
 def number_rows(
@@ -135,7 +135,7 @@ def number_rows(
         "__part",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
     )
-    joined = _join_back(numbered, offsets, [group_col, bucket_col, "__part"], "__offset")
+    joined = join_back(numbered, offsets, [group_col, bucket_col, "__part"], "__offset")
     return joined.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop(
         "__part", "__local", "__offset"
     )

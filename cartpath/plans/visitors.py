@@ -3,9 +3,8 @@
 Every aggregate here is keyed by visitor or session and combines map-side;
 the one ordered numbering (``visitor_session_numbers``) uses the
 range-partitioned slices of ``cartpath.operators.relational.number_rows`` so
-a crawler-like visitor is numbered by many tasks. Identity stitching is an
-iterative min-label propagation with pointer jumping over the
-visitor-account graph, with lineage cut at every round.
+a crawler-like visitor is numbered by many tasks. Identity stitching finds
+the connected components of visitors that share accounts.
 """
 
 from __future__ import annotations
@@ -15,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cartpath.config import ReportParams
 from cartpath.functions.columns import signed_in
-from cartpath.operators.relational import number_rows
-from cartpath.sources.tables import remove_run_folder, run_folder, save_at
+from cartpath.operators.graph import connected_components
+from cartpath.operators.relational import join_back, number_rows
+from cartpath.sources.tables import materialize
 
 
 def visitor_first_seen(sessions: DataFrame) -> DataFrame:
@@ -111,65 +111,23 @@ def visitor_identity_groups(sessions: DataFrame) -> DataFrame:
     """Connected groups of visitors and accounts; each visitor gets its group's
     smallest visitor id, and the group's visitor and account counts.
 
-    Min-label propagation with pointer jumping: every visitor starts with its
-    own id as label; a round gives each account the smallest label of its
-    visitors, each visitor the smallest label of its accounts, and then the
-    label of the visitor its label names (itself a visitor of the same group,
-    often already relabelled lower), which roughly halves long chains per
-    round. Labels only decrease and always name a visitor of the group, so
-    the loop ends (when a round changes none) with exact component minima.
-    The edge table is stored once and each round's labels are stored to cut
-    lineage, in a folder of this run under the shared checkpoint folder; a
-    round's labels are deleted once the next round's are stored.
+    Every account links its visitors to the smallest of them, so an account
+    with n visitors gives n links and not n * n. A visitor whose accounts have
+    no other visitor is a group of its own.
     """
-    spark = sessions.sparkSession
-    folder = run_folder(spark, "identity_groups")
-    edges = save_at(identity_links(sessions), f"{folder}/edges")
-    labels = save_at(
-        edges.select("visitor_id").distinct().withColumn("label", F.col("visitor_id")),
-        f"{folder}/labels-0",
+    edges = materialize(identity_links(sessions), "identity_edges")
+    first = edges.groupBy("user_id").agg(F.min("visitor_id").alias("first_visitor"))
+    groups = connected_components(
+        join_back(edges, first, ["user_id"], "first_visitor"), "visitor_id", "first_visitor"
+    ).select(F.col("node").alias("visitor_id"), "component")
+    members = edges.join(groups, "visitor_id", "left").select(
+        "visitor_id", "user_id", F.coalesce("component", "visitor_id").alias("group_id")
     )
-    previous = f"{folder}/labels-0"
-    round_no = 0
-    while True:
-        round_no += 1
-        user_labels = (
-            edges.join(labels, "visitor_id").groupBy("user_id").agg(F.min("label").alias("label"))
-        )
-        proposed = (
-            edges.join(user_labels, "user_id").groupBy("visitor_id").agg(F.min("label").alias("new_label"))
-        )
-        hop = labels.join(proposed, "visitor_id").select(
-            "visitor_id", "label", F.least(F.col("label"), F.col("new_label")).alias("next")
-        )
-        parent = hop.select(F.col("visitor_id").alias("__parent"), F.col("next").alias("__parent_next"))
-        jumped = F.least(F.col("next"), F.coalesce(F.col("__parent_next"), F.col("next")))
-        step = (
-            hop.join(parent, F.col("next") == F.col("__parent"), "left")
-            .select(
-                "visitor_id",
-                jumped.alias("new_label"),
-                (jumped < F.col("label")).alias("changed"),
-            )
-        )
-        current = f"{folder}/labels-{round_no}"
-        step = save_at(step, current)
-        remove_run_folder(spark, previous)
-        previous = current
-        labels = step.select("visitor_id", F.col("new_label").alias("label"))
-        if step.where(F.col("changed")).isEmpty():
-            break
-    visitors = labels.groupBy("label").agg(F.count(F.lit(1)).alias("visitors"))
-    users = (
-        edges.join(labels, "visitor_id")
-        .select("label", "user_id")
-        .distinct()
-        .groupBy("label")
-        .agg(F.count(F.lit(1)).alias("users"))
-    )
-    sizes = visitors.join(users, "label")
-    return labels.join(sizes, "label").select(
-        "visitor_id", F.col("label").alias("group_id"), "visitors", "users"
+    visitors = members.select("group_id", "visitor_id").distinct()
+    sizes = visitors.groupBy("group_id").agg(F.count(F.lit(1)).alias("visitors"))
+    accounts = members.select("group_id", "user_id").distinct().groupBy("group_id").agg(F.count(F.lit(1)).alias("users"))
+    return visitors.join(sizes, "group_id").join(accounts, "group_id").select(
+        "visitor_id", "group_id", "visitors", "users"
     )
 
 
