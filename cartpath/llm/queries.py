@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartpath.llm import simhash
+from cartpath.llm import simhash, toxicity
 from cartpath.sources.tables import table_path
 
 
@@ -15,3 +16,15 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), words=4, most_bits=4)
+
+
+def _fold(parts: int) -> Column:
+    """A document's fold from 0 to ``parts`` - 1, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.train(docs, _table(spark, data_dir, "labels"), _fold(5) != 0)
+    return toxicity.score(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
