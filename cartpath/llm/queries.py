@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpath.llm import simhash, toxicity
+from cartpath.llm import decontaminate, mixing, simhash, toxicity
 from cartpath.sources.tables import table_path
 
+#: Wanted shares of the tokens by language.
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.17, "es": 0.13}
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -28,3 +31,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = toxicity.train(docs, _table(spark, data_dir, "labels"), _fold(5) != 0)
     return toxicity.score(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, word for word or reworded."""
+    return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def language_mixer(spark: SparkSession, docs: DataFrame, data_dir: str) -> mixing.Mixer:
+    """Rates that bring ``docs`` to ``LANGUAGE_WEIGHTS``; the labelled documents show what each language looks like."""
+    known = _table(spark, data_dir, "documents").select("doc_id", "text", F.col("lang").alias("domain"))
+    labelled = _table(spark, data_dir, "labels").select("doc_id").join(known.select("doc_id", "domain"), "doc_id")
+    model = mixing.learn_domains(known, labelled, list(LANGUAGE_WEIGHTS), mixing.MixParams())
+    return mixing.fit_rates(docs, model, LANGUAGE_WEIGHTS)
+
+
+def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document should appear for the languages to reach their shares of the tokens."""
+    docs = _table(spark, data_dir, "documents")
+    return mixing.document_rates(docs, language_mixer(spark, docs, data_dir))
