@@ -22,8 +22,11 @@ def test_common_subsequence_matches_the_table():
 def test_exact_and_reworded_passages_are_found_and_others_are_not(spark):
     rng = random.Random(9)
 
+    ranks = range(20_000)
+    frequency = [1 / (r + 2.7) for r in ranks]  # as words are distributed in natural text
+
     def words(n):
-        return [f"w{int(rng.paretovariate(0.6)) % 20_000}" for _ in range(n)]
+        return [f"w{r}" for r in rng.choices(ranks, frequency, k=n)]
 
     items = [words(rng.randrange(14, 60)) for _ in range(30)] + [words(150)]
     docs, leaks = [], set()
