@@ -240,6 +240,7 @@ def _matches(windows: DataFrame, items: _Items, space: np.ndarray, params: LeakP
         kept = np.maximum((latent**2).sum(axis=1) / norms**2, 0.1)
         size = np.sqrt(np.minimum(1, [len(x) / params.window for x in items.words]))
         target = latent / (norms * kept * size)[:, None]
+        present = np.zeros(len(items.terms) + 1, bool)  # the last place is for words that no item has
         for batch in batches:
             lists, out = batch.column("words"), []
             flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
@@ -249,6 +250,13 @@ def _matches(windows: DataFrame, items: _Items, space: np.ndarray, params: LeakP
                 for i, k in zip(*np.nonzero(cosines >= params.cosine), strict=True):
                     at, item = part.start + i, items.words[k]
                     words = flat[ends[at] : ends[at + 1]]
+                    # No order has more of the item than stands there at all.
+                    present[words] = True
+                    there = present[item]
+                    present[words] = False
+                    possible = there.mean() >= params.lcs_with_answer and there[-params.answer_words :].all()
+                    if not possible and there.mean() < params.lcs:
+                        continue
                     share = common_share(item, words)
                     answer = _contains(words, item[-params.answer_words :])
                     if share >= params.lcs or answer and share >= params.lcs_with_answer:

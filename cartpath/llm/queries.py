@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpath.llm import decontaminate, mixing, simhash, toxicity
+from cartpath.llm import decontaminate, mixing, simhash, token_files, toxicity
 from cartpath.sources.tables import table_path
 
 #: Wanted shares of the tokens by language.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.17, "es": 0.13}
 
+END_ID = 1
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -50,3 +54,15 @@ def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document should appear for the languages to reach their shares of the tokens."""
     docs = _table(spark, data_dir, "documents")
     return mixing.document_rates(docs, language_mixer(spark, docs, data_dir))
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    """Write the token ids of ``docs`` with the tokenizer in ``TOKENIZER_DIR``, read the files back and sum them up."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = token_files.read_token_files(token_files.write_token_files(docs, path, END_ID))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from the written files."""
+    return token_digests(_table(spark, data_dir, "documents"))

@@ -254,3 +254,16 @@ def score(docs: DataFrame, model: TextCnn | None) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, score double, predicted int"
     )
+
+
+def without_toxic(docs: DataFrame, model: TextCnn | None) -> DataFrame:
+    """The rows of ``docs`` that score under 0.5, all columns as they were."""
+    if model is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            yield piece.filter(pa.array(shared.value.scores(piece.column("text")) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
