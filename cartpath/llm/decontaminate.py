@@ -67,7 +67,8 @@ def word_weights(docs: DataFrame, size: int) -> np.ndarray:
         found, texts = np.zeros(size, np.int64), 0
         for piece in pieces(batches, "text"):
             words = hash_words(piece.column("text"), PUNCTUATION)
-            own = np.unique(words.rows * size + (words.hashes & np.uint64(size - 1)).astype(np.int64))
+            own = np.sort(words.rows * size + (words.hashes & np.uint64(size - 1)).astype(np.int64))
+            own = own[np.flatnonzero(np.diff(own, prepend=-1))]
             found += np.bincount(own % size, minlength=size)
             texts += piece.num_rows
         at = np.flatnonzero(found)
@@ -183,8 +184,8 @@ def latent_space(windows: DataFrame, items: _Items, params: LeakParams) -> np.nd
                 mixed = np.add.reduceat(random[places] * weights[:, None], begins, axis=0)
                 order = np.argsort(places, kind="stable")
                 rows = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(places))))[order]
-                terms, firsts = np.unique(places[order], return_index=True)
-                total[terms] += np.add.reduceat(mixed[rows] * weights[order][:, None], firsts, axis=0)
+                firsts = np.flatnonzero(np.diff(places[order], prepend=-1))
+                total[places[order][firsts]] += np.add.reduceat(mixed[rows] * weights[order][:, None], firsts, axis=0)
                 n += part.stop - part.start
         yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.T.tobytes()])], ["n", "part"])
 

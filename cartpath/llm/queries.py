@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpath.llm import decontaminate, mixing, simhash, token_files, toxicity
+from cartpath.llm import decontaminate, mixing, secrets, simhash, token_files, toxicity
 from cartpath.sources.tables import table_path
 
 #: Wanted shares of the tokens by language.
@@ -66,3 +67,21 @@ def token_digests(docs: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, as read back from the written files."""
     return token_digests(_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document. A document counts as a repository and its source as the owner."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"), F.col("doc_id"), F.col("source"))
+    places = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(test: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("spans", test)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(lambda s, kind=kind: s["kind"] == kind).alias(f"n_{kind}") for kind in secrets.PATTERNS],
+        F.sha2(places, 256).alias("base_sha256"),
+        places.alias("spans"),
+        count(lambda s: s["example"]).alias("n_examples"),
+        count(lambda s: s["owners"] == 1).alias("n_of_one_owner"),
+    )

@@ -44,12 +44,16 @@ class CnnParams:
     seed: int = 11
 
 
-def table_rows(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The embedding rows of each word, four a word, and the number of words of each text."""
+def word_codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """32 bits of the hashes of each word and of its first bytes, and the number of words of each text."""
     words = hash_words(column, PUNCTUATION, PREFIX_BYTES)
-    mask = np.uint64(size - 1)
-    parts = [h >> np.uint64(s) & mask for h in (words.hashes, words.prefixes) for s in (0, 32)]
-    return np.stack(parts, axis=1).astype(np.int32), words.counts
+    return np.stack([words.hashes, words.prefixes], axis=1).astype(np.uint32), words.counts
+
+
+def table_rows(codes: np.ndarray, size: int) -> np.ndarray:
+    """The embedding rows of each word, two for each code: two words seldom share both."""
+    mask = np.uint32(size - 1)
+    return np.concatenate([codes & mask, codes >> np.uint32(14) & mask], axis=1).astype(np.int32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -97,7 +101,8 @@ class TextCnn:
         return np.argmax(votes[ends] - votes[ends - counts], axis=1)
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        rows, counts = table_rows(column, self.params.table_rows)
+        codes, counts = word_codes(column)
+        rows = table_rows(codes, self.params.table_rows)
         return _sigmoid(self.logits(rows, counts) - self.thresholds[self.languages(rows, counts)])
 
 
@@ -121,12 +126,12 @@ def _best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
     return float(ranked[best] + ranked[best + 1]) / 2
 
 
-def fit(rows: list[np.ndarray], toxic: np.ndarray, languages: list[str | None], params: CnnParams) -> TextCnn:
-    """Fit on texts given as embedding rows; the last ``calibration_share`` of them sets the thresholds."""
+def fit(codes: list[np.ndarray], toxic: np.ndarray, languages: list[str | None], params: CnnParams) -> TextCnn:
+    """Fit on texts given as word codes; the last ``calibration_share`` of them sets the thresholds."""
     rng = np.random.default_rng(params.seed)
     size, n_filters = params.table_rows, params.filters
-    cut = max(1, round(len(rows) * (1 - params.calibration_share)))
-    present = [np.unique(r) for r in rows[:cut]]
+    cut = max(1, round(len(codes) * (1 - params.calibration_share)))
+    present = [np.unique(table_rows(c, size)) for c in codes[:cut]]
     known = sorted({x for x in languages[:cut] if x is not None}) or [""]
     table = rng.normal(0, 0.02, (size, params.dims)).astype(np.float32)
     table[:, 0] += _log_odds(present, toxic[:cut] == 1, size) / 8
@@ -142,11 +147,13 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, languages: list[str | None],
     )
     for w in model.filters:
         w[:, 0, :] += 1 / len(w)
-    _train(model, rows[:cut], toxic[:cut], rng)
-    held, truth = (rows[cut:], toxic[cut:]) if toxic[cut:].any() and not toxic[cut:].all() else (rows, toxic)
-    counts = [np.array([len(r)]) for r in held]
-    logits = np.concatenate([model.logits(r, c) for r, c in zip(held, counts, strict=True)])
-    guessed = np.concatenate([model.languages(r, c) for r, c in zip(held, counts, strict=True)])
+    del present
+    _train(model, codes[:cut], toxic[:cut], rng)
+    held, truth = (codes[cut:], toxic[cut:]) if toxic[cut:].any() and not toxic[cut:].all() else (codes, toxic)
+    logits, guessed = np.zeros(len(held)), np.zeros(len(held), int)
+    for i, c in enumerate(held):
+        rows, counts = table_rows(c, size), np.array([len(c)])
+        logits[i], guessed[i] = model.logits(rows, counts)[0], model.languages(rows, counts)[0]
     overall = _best_threshold(logits, truth)
     model.thresholds = np.full(len(known), overall)
     for i in range(len(known)):
@@ -156,7 +163,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, languages: list[str | None],
     return model
 
 
-def _train(model: TextCnn, rows: list[np.ndarray], toxic: np.ndarray, rng: np.random.Generator) -> None:
+def _train(model: TextCnn, codes: list[np.ndarray], toxic: np.ndarray, rng: np.random.Generator) -> None:
     """Adagrad on the logistic loss; only the windows that a filter kept pass a gradient on."""
     p = model.params
     dense = [*model.filters, model.bias, model.weights]
@@ -164,10 +171,10 @@ def _train(model: TextCnn, rows: list[np.ndarray], toxic: np.ndarray, rng: np.ra
     table_seen = np.full(p.table_rows, 1e-2, np.float32)
     weight = np.where(toxic == 1, 0.5 / max(toxic.mean(), 1e-3), 0.5 / max(1 - toxic.mean(), 1e-3))
     for _ in range(p.epochs):
-        order = rng.permutation(len(rows))
+        order = rng.permutation(len(codes))
         for batch in np.split(order, range(p.batch, len(order), p.batch)):
-            counts = np.array([len(rows[i]) for i in batch])
-            ids = np.concatenate([rows[i] for i in batch])
+            counts = np.array([len(codes[i]) for i in batch])
+            ids = table_rows(np.concatenate([codes[i] for i in batch]), p.table_rows)
             words, starts, stops, responses = model._responses(ids, counts)
             kept = [np.stack([z[a:b].argmax(axis=0) + a for a, b in zip(starts, stops, strict=True)]) for z in responses]
             pooled = np.concatenate([np.take_along_axis(z, k, axis=0) for z, k in zip(responses, kept, strict=True)], axis=1)
@@ -216,23 +223,24 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, params: CnnParams
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            found, counts = table_rows(piece.column("text"), params.table_rows)
+            found, counts = word_codes(piece.column("text"))
             ends = np.cumsum([0, *counts]) * found.shape[1]
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.ravel()))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.ravel().view(np.int32)))
             columns = [piece.column(c) for c in ("doc_id", "toxic", "lang")]
-            yield pa.RecordBatch.from_arrays([*columns, lists], ["doc_id", "toxic", "lang", "rows"])
+            yield pa.RecordBatch.from_arrays([*columns, lists], ["doc_id", "toxic", "lang", "codes"])
 
     sample = rows.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "lang", "text").mapInArrow(
-        run, "doc_id long, toxic int, lang string, rows array<int>"
+        run, "doc_id long, toxic int, lang string, codes array<int>"
     ).toArrow()
     # An order that no partitioning changes, and that doesn't follow the ids.
     order = sorted(range(sample.num_rows), key=lambda i, ids=sample["doc_id"].to_pylist(): (ids[i] * 0x9E3779B1 % (1 << 32), ids[i]))
     toxic = sample["toxic"].to_numpy()[order]
     if not toxic.size or toxic.all() or not toxic.any():
         return None
-    lists = sample["rows"].combine_chunks()
-    flat, ends = lists.values.to_numpy().reshape(-1, 4), lists.offsets.to_numpy() // 4
     languages = sample["lang"].to_pylist()
+    lists = sample["codes"].combine_chunks()
+    del sample
+    flat, ends = lists.values.to_numpy().view(np.uint32).reshape(-1, 2), lists.offsets.to_numpy() // 2
     return fit([flat[ends[i] : ends[i + 1]] for i in order], toxic.astype(float), [languages[i] for i in order], params)
 
 
