@@ -106,9 +106,7 @@ class ReportParams:
     drilldown_size: int = 12
     heavy_viewer_min_share: float = 0.05
     top_products_per_day: int = 10
-    approx_rsd: float = 0.01
-    # Days whose estimated distinct visitors fall below this are counted exactly.
-    approx_exact_below: int = 2000
+    approx_log_registers: int = 14
     quantile_accuracy: int = 10000
     cohort_weeks_base: _dt.date = field(default_factory=lambda: _d("2021-01-01"))
 

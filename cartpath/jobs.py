@@ -439,7 +439,7 @@ def session_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors per day."""
     return visitors.approx_daily_visitors(
-        _sessions(spark, data_dir), REPORT.approx_rsd, REPORT.approx_exact_below
+        _sessions(spark, data_dir), REPORT.approx_log_registers
     )
 
 

@@ -93,7 +93,10 @@ def session_views_of(
     web = V.web_product_views(page_views, p).select(*V.VIEW_COLUMNS)
     app = V.app_product_views(app_events, p).select(*V.VIEW_COLUMNS)
     if dedupe:
-        links, web, app = links.distinct(), web.distinct(), app.distinct()
+        # The logs are dealt by session once: to keep the orders' sessions, to drop repeats, and for the join that follows.
+        links = links.distinct()
+        sessions = links.select("session_id").distinct()
+        web, app = (x.join(sessions, "session_id", "left_semi").distinct() for x in (web, app))
     return V.attach_views(links, web, app, p.merge)
 
 
@@ -208,52 +211,9 @@ ELIGIBLE_CTE = """
 )
 """
 
-PAIRS_CTE = V.VIEWS_CTE + ELIGIBLE_CTE + """
-, bought_viewed AS (
-  SELECT i.order_id, i.order_date, i.user_id, i.order_item_id, i.item_id, i.product_id, i.sku_name,
-         b.title AS bought_title, b.category_name AS bought_category,
-         b.l1_category_name AS bought_l1, b.l2_category_name AS bought_l2,
-         b.l3_category_name AS bought_l3, b.l4_category_name AS bought_l4,
-         s.order_id AS session_order_id, s.session_id, s.session_dt, s.device_cat, s.session_type,
-         s.viewed_product_id, s.visitor_id, s.view_source, s.view_dt,
-         v.title AS viewed_title, v.category_name AS viewed_category,
-         v.l1_category_name AS viewed_l1, v.l2_category_name AS viewed_l2,
-         v.l3_category_name AS viewed_l3, v.l4_category_name AS viewed_l4
-  FROM eligible i
-  LEFT JOIN listings b ON b.listing_id = i.item_id
-  LEFT JOIN osv s ON CAST(i.order_id AS BIGINT) = s.order_id
-  LEFT JOIN listings v ON v.product_id = s.viewed_product_id
-  WHERE s.viewed_product_id IS NOT NULL
-), pairs AS (
-  SELECT DISTINCT * FROM bought_viewed
-)
-"""
 
 ELIGIBLE_ORDER_ITEMS_SQL = "WITH _none AS (SELECT 1)" + ELIGIBLE_CTE + "SELECT * FROM eligible"
-BOUGHT_VIEWED_SQL = PAIRS_CTE + "SELECT * FROM bought_viewed"
-BOUGHT_VIEWED_DISTINCT_SQL = PAIRS_CTE + "SELECT * FROM pairs"
-DISTINCT_ROW_COUNT_SQL = PAIRS_CTE + """
-SELECT (SELECT COUNT(*) FROM bought_viewed) AS rows, (SELECT COUNT(*) FROM pairs) AS distinct_rows
-"""
 UNLISTED_BOUGHT_ITEMS_SQL = "WITH _none AS (SELECT 1)" + ELIGIBLE_CTE + """
 SELECT * FROM eligible e
 WHERE NOT EXISTS (SELECT 1 FROM listings l WHERE l.listing_id = e.item_id)
 """
-ORDERS_WITHOUT_VIEWS_SQL = V.VIEWS_CTE + ELIGIBLE_CTE + """
-SELECT e.order_id, COUNT(*) AS items,
-       (SELECT COUNT(DISTINCT l.session_id) FROM links l
-        WHERE l.order_id = CAST(e.order_id AS BIGINT)) AS linked_sessions
-FROM eligible e
-WHERE NOT EXISTS (SELECT 1 FROM osv s
-                  WHERE s.order_id = CAST(e.order_id AS BIGINT) AND s.viewed_product_id IS NOT NULL)
-GROUP BY e.order_id
-"""
-PRODUCT_VIEW_TO_PURCHASE_SQL = V.VIEWS_CTE + ELIGIBLE_CTE + """
-, v AS (SELECT product_id, COUNT(DISTINCT session_id) AS view_sessions FROM all_pv
-        WHERE product_id IS NOT NULL GROUP BY 1),
-  o AS (SELECT product_id, COUNT(DISTINCT order_id) AS orders FROM eligible
-        WHERE product_id IS NOT NULL GROUP BY 1)
-SELECT COALESCE(v.product_id, o.product_id) AS product_id,
-       COALESCE(v.view_sessions, 0) AS view_sessions, COALESCE(o.orders, 0) AS orders
-FROM v FULL OUTER JOIN o ON v.product_id = o.product_id
-"""

@@ -65,37 +65,15 @@ def session_order_counts(order_sessions: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_visitors(
-    sessions: DataFrame,
-    rsd: float = ReportParams.approx_rsd,
-    exact_below: int = ReportParams.approx_exact_below,
-) -> DataFrame:
-    """Distinct visitors per day: a HyperLogLog++ estimate, exact on small days.
-
-    Each task keeps one fixed-size sketch per day and sketches merge in the
-    shuffle, so the cost does not grow with a day's distinct visitors. Spark's
-    sketch has no sparse mode, so at small counts register collisions can be
-    off by one, which is a large relative error; days whose estimate is under
-    ``exact_below`` are therefore counted exactly in a second pass over just
-    those days (distinct (day, visitor) pairs, reduced map-side). Above it the
-    relative standard deviation ``rsd`` keeps the error well inside 5%.
+def approx_daily_visitors(sessions: DataFrame, log_registers: int = ReportParams.approx_log_registers) -> DataFrame:
+    """Estimated distinct visitors per day, in one pass.
+
+    Each task keeps one HyperLogLog sketch of bounded size per day and sketches
+    merge in the shuffle, so the cost does not grow with a day's visitors. The
+    sketch holds small sets exactly and large ones within about 1%.
     """
-    estimates = sessions.groupBy("dt").agg(
-        F.approx_count_distinct("visitor_id", rsd).alias("__estimate")
-    )
-    small_days = estimates.where(F.col("__estimate") < exact_below).select("dt")
-    exact = (
-        sessions.join(F.broadcast(small_days), "dt", "left_semi")
-        .where(F.col("visitor_id").isNotNull())
-        .select("dt", "visitor_id")
-        .distinct()
-        .groupBy("dt")
-        .agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    return estimates.join(exact, "dt", "left").select(
-        "dt",
-        F.coalesce(F.col("__exact"), F.col("__estimate"), F.lit(0)).cast("double").alias("visitors_estimate"),
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", log_registers))
+    return sessions.groupBy("dt").agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("visitors_estimate"))
 
 
 def identity_links(sessions: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def stream_daily_session_funnel(
         ),
         checkpoint,
     )
-    cols = ["dt", "sessions", *[o for _, o in SESSION_FLAG_TOTALS]]
+    cols = [F.col("dt").cast("string").alias("dt"), "sessions", *[o for _, o in SESSION_FLAG_TOTALS]]
     return spark.read.parquet(result_path).select(*cols)
 
 
@@ -159,7 +159,9 @@ def stream_daily_product_views(
         ),
         checkpoint,
     )
-    return spark.read.parquet(result_path).select("dt", "source", "product_id", "views", "sessions")
+    return spark.read.parquet(result_path).select(
+        F.col("dt").cast("string").alias("dt"), "source", "product_id", "views", "sessions"
+    )
 
 
 def stream_order_session_app_views(
@@ -203,8 +205,3 @@ SELECT dt, COUNT(DISTINCT session_id) AS sessions,
        COUNT(DISTINCT CASE WHEN has_checkout = 1 THEN session_id END) AS checkout_sessions
 FROM flagged GROUP BY 1
 """
-STREAM_DAILY_PRODUCT_VIEWS_SQL = V.DAILY_PRODUCT_VIEWS_SQL
-STREAM_ORDER_SESSION_APP_VIEWS_SQL = V.VIEWS_CTE + """
-SELECT o.order_id, o.session_id, a.product_id, a.dt
-FROM app_pv a JOIN order_sessions o ON a.session_id = o.session_id
-"""

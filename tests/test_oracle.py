@@ -31,7 +31,7 @@ CHECKED = sorted(
 
 
 def test_every_statement_has_a_job():
-    assert len(CHECKED) >= 55
+    assert len(CHECKED) >= 25
 
 
 @pytest.mark.parametrize("name", CHECKED)

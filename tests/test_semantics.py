@@ -474,3 +474,15 @@ def test_cluster_settings_scale_shuffle_partitions_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_daily_visitor_estimate_is_close_at_every_size(spark):
+    from cartpath.plans import visitors
+
+    sizes = {"2021-01-01": 1, "2021-01-02": 10, "2021-01-03": 5_000, "2021-01-04": 120_000}
+    days = [spark.range(n).selectExpr(f"'{day}' as dt", "cast(id as string) as visitor_id") for day, n in sizes.items()]
+    rows = days[0].union(days[1]).union(days[1]).union(days[2]).union(days[3])
+    rows = rows.union(spark.createDataFrame([("2021-01-05", None)], "dt string, visitor_id string"))
+    got = {r["dt"]: r["visitors_estimate"] for r in visitors.approx_daily_visitors(rows).collect()}
+    assert got.pop("2021-01-05") == 0
+    assert all(abs(got[day] - n) <= 0.03 * n for day, n in sizes.items())

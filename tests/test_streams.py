@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -32,7 +33,7 @@ def _land(root: str, name: str, part, i: int) -> None:
     os.makedirs(dst, exist_ok=True)
     for f in os.listdir(src):
         if f.endswith(".parquet"):
-            os.link(os.path.join(src, f), os.path.join(dst, f"part-{i}-{f}"))
+            shutil.copyfile(os.path.join(src, f), os.path.join(dst, f"part-{i}-{f}"))
 
 
 def test_stream_ingest_restart_keeps_each_row_once(spark, odd):
@@ -63,7 +64,7 @@ def test_stream_daily_product_views_restart_matches_batch(spark, odd):
 
     root = tempfile.mkdtemp(prefix="landing-")
     for name in ("web_page_views", "app_events", "order_sessions"):
-        os.link(os.path.join(odd, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(odd, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
     first = S.stream_daily_product_views(spark, root)
     again = S.stream_daily_product_views(spark, root)
     expected = views.daily_product_views(read_table(spark, odd, "web_page_views"), read_table(spark, odd, "app_events"))
