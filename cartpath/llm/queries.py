@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpath.llm import decontaminate, mixing, secrets, simhash, token_files, toxicity
+from cartpath.llm import decontaminate, line_dedup, mixing, secrets, simhash, token_files, toxicity
 from cartpath.sources.tables import table_path
 
 #: Wanted shares of the tokens by language.
@@ -85,3 +85,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         count(lambda s: s["example"]).alias("n_examples"),
         count(lambda s: s["owners"] == 1).alias("n_of_one_owner"),
     )
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line of the corpus, exactly or with up to two edits."""
+    return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
