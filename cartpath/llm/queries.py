@@ -77,9 +77,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(test: Callable[[Column], Column]) -> Column:
         return F.size(F.filter("spans", test)).cast("long")
 
+    def of_kind(kind: str) -> Callable[[Column], Column]:
+        return lambda s: s["kind"] == kind
+
     return found.select(
         "doc_id",
-        *[count(lambda s, kind=kind: s["kind"] == kind).alias(f"n_{kind}") for kind in secrets.PATTERNS],
+        *[count(of_kind(kind)).alias(f"n_{kind}") for kind in secrets.PATTERNS],
         F.sha2(places, 256).alias("base_sha256"),
         places.alias("spans"),
         count(lambda s: s["example"]).alias("n_examples"),
