@@ -52,10 +52,16 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     Hyyrö's bit-parallel method over a diagonal band: the bits of one small number hold the differences
     between neighbouring cells of a column of the edit table, as far as ``edits`` allow.
     """
+    # An array of one, transformed, splits the lines once and not again for every character.
+    lines = F.array(F.struct(F.split(a, "").alias("x"), F.split(b, "").alias("y"), F.length(a).alias("n"), F.length(b).alias("m")))
+    distance = F.transform(lines, lambda s: _band_distance(s["x"], s["y"], s["n"], s["m"], edits))[0]
+    return (F.abs(F.length(a) - F.length(b)) <= edits) & (distance <= edits)
+
+
+def _band_distance(x: Column, y: Column, n: Column, m: Column, edits: int) -> Column:
+    """Edit distance of two arrays of characters of lengths ``n`` and ``m``; right up to ``edits``, more beyond."""
     bits = 2 * edits + 2
     full, top = (1 << bits) - 1, 1 << bits - 1
-    x, y = F.split(a, ""), F.split(b, "")
-    n, m = F.length(a), F.length(b)
 
     def flip(c: Column) -> Column:
         return c.bitwiseXOR(F.lit(full))
@@ -91,8 +97,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         return F.transform(F.transform(first, column), advance)[0]
 
     start = F.struct(F.lit(full ^ ((1 << bits - edits - 1) - 1)).alias("up"), F.lit(0).alias("down"), F.lit(edits).alias("distance"))
-    done = F.aggregate(F.sequence(F.lit(0), m - 1), start, step, lambda s: s["distance"])
-    return (F.abs(n - m) <= edits) & (done <= edits)
+    return F.aggregate(F.sequence(F.lit(0), m - 1), start, step, lambda s: s["distance"])
 
 
 def _lines(docs: DataFrame) -> DataFrame:
