@@ -9,8 +9,8 @@ Plan shape. Per-visitor facts (session counts, first day, signed-in count,
 first touch) are grouped aggregates joined back to the session rows, not
 windows over a visitor's whole history: aggregates combine map-side, so a
 visitor holding a large share of all sessions is reduced before the shuffle
-and only ever meets a one-row-per-visitor table in a join, which adaptive
-execution can split when skewed. The only per-row numbering, ``session_rank``,
+and only ever meets a one-row-per-visitor table in a join. That join still
+brings a visitor's sessions to one task. The only per-row numbering, ``session_rank``,
 runs over range-partitioned slices of a visitor's rows (see
 ``cartpath.operators.relational.number_rows``).
 """
