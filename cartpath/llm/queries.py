@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpath.llm import decontaminate, line_dedup, mixing, secrets, simhash, token_files, toxicity
+from cartpath.llm import decontaminate, line_dedup, mixing, secrets, simhash, suffix_tree, token_files, toxicity
 from cartpath.sources.tables import table_path
 
 #: Wanted shares of the tokens by language.
@@ -93,3 +93,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document that repeat an earlier line of the corpus, exactly or with up to two edits."""
     return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a suffix tree; a seventh of the ids is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    tree, words = suffix_tree.train(docs.where(~held_out))
+    return suffix_tree.score(docs, tree, words).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", "score"
+    )
