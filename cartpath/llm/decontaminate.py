@@ -1,7 +1,9 @@
 """Find benchmark passages in documents, also where they were reworded.
 
 Documents are read as overlapping windows of words, weighted by TF-IDF over
-all documents. A window whose weight lies mostly on words that no benchmark
+all documents. Copies of benchmark passages don't count towards the document frequencies: a
+passage that many documents hold would otherwise make its own words look common, and the words
+around it would hide it. A window whose weight lies mostly on words that no benchmark
 item has can't reach the wanted cosine with any item; the others are stored.
 A randomised singular value decomposition of the stored windows and the items
 gives a latent space in which windows and items are compared. Each close pair is then checked on the words themselves: the longest common subsequence
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.llm.batches import PUNCTUATION, hash_words, pieces
+from cartpath.llm.batches import PUNCTUATION, Words, hash_words, pieces
 from cartpath.sources.tables import run_folder, save_at
 
 
@@ -34,6 +36,8 @@ class LeakParams:
     rank: int = 256
     oversample: int = 8
     block_items: int = 256
+    counted_items: int = 4096  # share one pass for the document frequencies
+    copied_run: int = 4  # words in a row that show a copy of a passage
     weight_rows: int = 1 << 17
     cosine: float = 0.5
     lcs: float = 0.8
@@ -57,17 +61,54 @@ class _Items:
         return np.where(self.terms[at] == hashes, at, -1).astype(np.int32)
 
 
-def word_weights(docs: DataFrame, size: int) -> np.ndarray:
+def _runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` words, by its first word."""
+    runs = np.zeros(max(0, len(hashes) - length + 1), np.uint64)
+    for i in range(length):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(runs)]
+    return runs
+
+
+class _Copies:
+    """Tells where texts copy one of the passages, also with some words changed."""
+
+    def __init__(self, passages: list[np.ndarray], params: LeakParams) -> None:
+        self.length, self.reach = params.copied_run, params.step
+        self.runs = np.unique(np.concatenate([np.zeros(0, np.uint64), *(_runs(x, self.length) for x in passages)]))
+        self.likely = np.zeros(1 << 20, bool)  # by the first bits of a run, as most runs are in no passage
+        self.likely[self.runs >> np.uint64(44)] = True
+
+    def near(self, words: Words) -> np.ndarray:
+        """Whether each word stands in a run that a passage has, or within reach of one in the same text."""
+        runs, size = _runs(words.hashes, self.length), len(words.hashes)
+        at = np.flatnonzero(self.likely[runs >> np.uint64(44)])
+        at = at[np.isin(runs[at], self.runs) & (words.rows[at] == words.rows[at + self.length - 1])]
+        ends = np.cumsum(words.counts)
+        low = np.maximum(at - self.reach, (ends - words.counts)[words.rows[at]])
+        high = np.minimum(at + self.length + self.reach, ends[words.rows[at]])
+        return np.cumsum(np.bincount(low, minlength=size + 1) - np.bincount(high, minlength=size + 1))[:size] > 0
+
+
+def word_weights(docs: DataFrame, passages: list[np.ndarray], params: LeakParams) -> np.ndarray:
     """Squared inverse document frequency of each hash bucket, counted over every document.
 
+    Words of ``passages`` count where they stand apart from copies of these, and once for all copies.
     Squaring leaves common words so little weight that few windows of other text stay close to an item.
     """
+    size = params.weight_rows
+    known = np.zeros(size, bool)
+    for x in passages:
+        known[(x & np.uint64(size - 1)).astype(np.int64)] = True
+    shared = docs.sparkSession.sparkContext.broadcast((_Copies(passages, params), known))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copies, known = shared.value
         found, texts = np.zeros(size, np.int64), 0
         for piece in pieces(batches, "text"):
             words = hash_words(piece.column("text"), PUNCTUATION)
-            own = np.sort(words.rows * size + (words.hashes & np.uint64(size - 1)).astype(np.int64))
+            buckets = (words.hashes & np.uint64(size - 1)).astype(np.int64)
+            counted = ~(copies.near(words) & known[buckets])
+            own = np.sort((words.rows * size + buckets)[counted])
             own = own[np.flatnonzero(np.diff(own, prepend=-1))]
             found += np.bincount(own % size, minlength=size)
             texts += piece.num_rows
@@ -79,6 +120,7 @@ def word_weights(docs: DataFrame, size: int) -> np.ndarray:
     counts = docs.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     n = np.zeros(size + 1)
     n[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    n[:size] += known
     return np.log((n[size] + 1) / (n[:size] + 0.5)).clip(0.1).astype(np.float32) ** 2
 
 
@@ -86,10 +128,9 @@ def _weigh(weights: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return weights[(hashes & np.uint64(len(weights) - 1)).astype(np.int64)]
 
 
-def _blocks(benchmark: DataFrame, weights: np.ndarray, params: LeakParams) -> Iterator[_Items]:
-    """The benchmark in blocks that each fit in memory; long items are cut into passages of two windows."""
-    n = benchmark.count()
-    total = -(-n // params.block_items)
+def _passages(benchmark: DataFrame, params: LeakParams) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Ids and words of some items at a time; long items are cut into passages of two windows."""
+    total = -(-benchmark.count() // params.counted_items)
     for number in range(total):
         own = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(total)) == number).select("item_id", "text").toArrow()
         ids, words = [], []
@@ -100,13 +141,16 @@ def _blocks(benchmark: DataFrame, weights: np.ndarray, params: LeakParams) -> It
                 parts = np.array_split(found.hashes[a:b], max(1, -(-(b - a) // (2 * params.window))))
                 ids += [item for x in parts if len(x)]
                 words += [x for x in parts if len(x)]
-        for first in range(0, len(ids), params.block_items):
-            chosen = words[first : first + params.block_items]
-            terms = np.unique(np.concatenate(chosen))
-            own_weights = _weigh(weights, terms)
-            places = [np.searchsorted(terms, x) for x in chosen]
-            vectors = np.stack([np.bincount(x, minlength=len(terms)) * own_weights for x in places]).astype(np.float32)
-            yield _Items(ids[first : first + params.block_items], places, terms, own_weights, vectors)
+        if ids:
+            yield ids, words
+
+
+def _block(ids: list[int], words: list[np.ndarray], weights: np.ndarray) -> _Items:
+    terms = np.unique(np.concatenate(words))
+    own_weights = _weigh(weights, terms)
+    places = [np.searchsorted(terms, x) for x in words]
+    vectors = np.stack([np.bincount(x, minlength=len(terms)) * own_weights for x in places]).astype(np.float32)
+    return _Items(ids, places, terms, own_weights, vectors)
 
 
 def _windows(docs: DataFrame, items: _Items, weights: np.ndarray, params: LeakParams) -> DataFrame:
@@ -286,12 +330,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, params: LeakParams = LeakP
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     folder = run_folder(spark, "leaks")
-    weights = word_weights(docs, params.weight_rows)
     found = []
-    for number, items in enumerate(_blocks(benchmark, weights, params)):
-        windows = save_at(_windows(docs, items, weights, params), f"{folder}/windows-{number}")
-        space = latent_space(windows, items, params)
-        found.append(_matches(windows, items, space, params))
+    for ids, words in _passages(benchmark, params):
+        weights = word_weights(docs, words, params)
+        for first in range(0, len(ids), params.block_items):
+            block = slice(first, first + params.block_items)
+            items = _block(ids[block], words[block], weights)
+            windows = save_at(_windows(docs, items, weights, params), f"{folder}/windows-{len(found)}")
+            space = latent_space(windows, items, params)
+            found.append(_matches(windows, items, space, params))
     if not found:
         found = [spark.createDataFrame([], "doc_id long, item_id long, cosine double, common_share double, has_answer boolean, first_word long")]
     best = F.max(F.struct("common_share", "cosine", "has_answer", "first_word")).alias("best")

@@ -53,6 +53,27 @@ def test_exact_and_reworded_passages_are_found_and_others_are_not(spark):
     assert len(got) == len(leaks)
 
 
+def test_short_passages_in_many_documents_are_found(spark):
+    rng = random.Random(5)
+    ranks = range(20_000)
+    frequency = [1 / (r + 2.7) for r in ranks]
+    items = [[f"w{r}" for r in rng.choices(ranks, frequency, k=n)] for n in (15, 18, 22, 30)]
+    docs, leaks = [], set()
+    for i in range(900):
+        text = [f"w{r}" for r in rng.choices(ranks, frequency, k=rng.choice([80, 300]))]
+        if i % 3 == 0:
+            k = i // 3 % len(items)
+            place = rng.randrange(len(text))
+            text[place:place] = items[k]
+            leaks.add((i, k))
+        docs.append((i, " ".join(text)))
+    got = decontaminate.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string"),
+    )
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == leaks
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
