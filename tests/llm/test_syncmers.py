@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import bisect
 import random
 
 from pyspark.sql import functions as F
@@ -30,3 +31,38 @@ def test_anchors_depend_on_their_own_words_alone(spark):
     a, b = row.select(syncmers.fingerprint(F.col("a"), size=999), syncmers.fingerprint(F.col("b"), size=999)).first()
     inner = set(a) & set(b)
     assert len(inner) >= len(a) - 2 * (syncmers.WORDS - 1) and len(inner) > 10
+
+
+def test_a_short_passage_in_long_texts_is_seen(spark):
+    rng = random.Random(8)
+
+    def words(n):
+        return [str(rng.randrange(10**9)) for _ in range(n)]
+
+    rows = []
+    for _ in range(30):
+        passage = words(60)
+        rows.append((" ".join(words(900) + passage + words(1040)), " ".join(words(300) + passage + words(1640))))
+    found = spark.createDataFrame(rows, "a string, b string").select(syncmers.common_anchors(syncmers.anchors(F.col("a")), syncmers.anchors(F.col("b"))))
+    assert min(n for (n,) in found.collect()) >= 10
+
+
+def test_only_anchors_in_the_same_order_count(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(60):
+        parts = [[f"w{rng.randrange(40)}" for _ in range(rng.randrange(1, 12))] for _ in range(12)]
+        moved = rng.sample(parts, rng.randrange(13)) + parts[: rng.randrange(6)]
+        rows.append((" ".join(sum(parts, [])), " ".join(sum(moved, []))))
+    rows += [("a b " * 50_000, "a b " * 50_000), ("a b c", None), (None, "")]
+    docs = spark.createDataFrame(rows, "a string, b string").select(syncmers.anchors(F.col("a")).alias("a"), syncmers.anchors(F.col("b")).alias("b"))
+    for a, b, n, share in docs.select("a", "b", syncmers.common_anchors(F.col("a"), F.col("b")), syncmers.shared_part(F.col("a"), F.col("b"))).collect():
+        places, best = {}, []
+        for i, x in enumerate(b):
+            places.setdefault(x["hash"], []).append(i)
+        for at in [places[x["hash"]].pop(0) for x in a if places.get(x["hash"])]:
+            k = bisect.bisect_left(best, at)
+            best[k : k + 1] = [at]
+        assert n == len(best)
+        assert share == (n / (len(a) + len(b) - n) if a or b else 1)
+        assert [x["word"] for x in a] == sorted({x["word"] for x in a})
