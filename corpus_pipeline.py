@@ -19,17 +19,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return toxicity.without_toxic(docs, toxicity.train(docs, labels, F.lit(True)))
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a key ``__row`` of their own, as ids can be missing or repeat."""
+    return save_at(docs.withColumn("__row", F.monotonically_increasing_id()), f"{run_folder(spark, 'corpus_rows')}/rows")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, words=4, most_bits=4)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates: one with the smallest id, or without an id if none has any."""
+    rows = _numbered(spark, docs)
+    groups = simhash.near_duplicates(rows, id_col="__row", words=4, most_bits=4).select(F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
+    kept = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of the benchmark."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.join(leaks, "doc_id", "left_anti")
+    rows = _numbered(spark, docs)
+    texts = rows.select(F.col("__row").alias("doc_id"), "text")
+    leaks = decontaminate.find_leaks(texts, spark.read.parquet(table_path(data_dir, "benchmark"))).select(F.col("doc_id").alias("__row"))
+    return rows.join(leaks, "__row", "left_anti").select(*docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
