@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpath.llm import decontaminate, line_dedup, mixing, secrets, simhash, suffix_tree, token_files, toxicity
+from cartpath.llm import bpe, decontaminate, line_dedup, mixing, secrets, simhash, suffix_tree, token_files, toxicity
 from cartpath.sources.tables import table_path
 
 #: Wanted shares of the tokens by language.
@@ -103,3 +103,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return suffix_tree.score(docs, tree, words).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of every document's byte-level token ids, and checksum of the text decoded from them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = _table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", path).alias("ids"))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("ids", path), 256).alias("decoded_sha256"),
+    )
