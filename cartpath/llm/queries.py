@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpath.llm import bpe, decontaminate, line_dedup, mixing, secrets, simhash, suffix_tree, token_files, toxicity
+from cartpath.llm import bpe, decontaminate, line_dedup, mixing, ranked_search, secrets, simhash, suffix_tree, token_files, toxicity
 from cartpath.sources.tables import table_path
 
 #: Wanted shares of the tokens by language.
@@ -115,3 +115,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode("ids", path), 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
