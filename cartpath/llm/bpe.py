@@ -15,24 +15,23 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartpath.llm.batches import pieces
+from cartpath.llm.word_split import split_words
 
-#: How byte-level tokenizers split text into words.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PIECE_BYTES = 4 << 20
 
-#: Encoded words that a Python worker keeps, and the longest of them in characters.
-MOST_WORDS, LONGEST_WORD = 400_000, 64
+#: Encoded words that a Python worker keeps, the longest of them in bytes, and the transitions that it keeps.
+MOST_WORDS, LONGEST_WORD, MOST_ARCS = 400_000, 64, 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -42,6 +41,19 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printed} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+class Transitions(dict):
+    """Whether each pair of a state and a label has an arc, worked out when first asked for."""
+
+    def __init__(self, has_arc: Callable[[int, int], bool]):
+        self.has_arc = has_arc
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= MOST_ARCS:
+            self.clear()
+        found = self[pair] = self.has_arc(*pair)
+        return found
+
+
 class Automaton:
     """Token ids number both the arc labels and the states: a state is what can follow its token."""
 
@@ -57,6 +69,7 @@ class Automaton:
             if self.has_arc(u, v):  # otherwise u and v never meet
                 self._add_gadget(time, u, v, text, ids[text])
         self.longest = max(map(len, self.labels))
+        self.arcs = Transitions(self.has_arc)
 
     def _add_gadget(self, time: int, u: int, v: int, text: bytes, w: int) -> None:
         self.labels[text] = w
@@ -80,12 +93,12 @@ class Automaton:
 
         No byte is reached by two paths, so each is left behind once at most.
         """
-        labels, path, start = self.labels, [], 0
+        labels, arcs, path, start = self.labels, self.arcs, [], 0
         stop = size = len(word)
         while start < size:
             for end in range(min(stop, start + self.longest), start, -1):
                 label = labels.get(word[start:end])
-                if label is not None and (not start or self.has_arc(path[-1], label)):
+                if label is not None and (not start or arcs[path[-1], label]):
                     path.append(label)
                     start, stop = end, size
                     break
@@ -104,14 +117,14 @@ class Encoder(dict):
         letters = byte_letters()
         ids = {bytes(map(letters.__getitem__, text)): i for text, i in file["model"]["vocab"].items()}
         merges = (x.split(" ") if isinstance(x, str) else x for x in file["model"]["merges"])
-        self.automaton = Automaton(ids, [tuple(bytes(map(letters.__getitem__, x)) for x in pair) for pair in merges])
-        self.special = {x["content"]: (x["id"],) for x in file["added_tokens"]}
-        found = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
-        self.specials = re.compile(f"({found})") if found else None
+        self.automaton = Automaton(ids, (tuple(bytes(map(letters.__getitem__, x)) for x in pair) for pair in merges))
+        self.special = {x["content"].encode(): (x["id"],) for x in file["added_tokens"]}
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.pattern = re.compile(b"|".join(map(re.escape, longest_first))) if longest_first else None
         super().__init__(self.special)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.automaton.encode(word.encode())
+    def __missing__(self, word: bytes) -> tuple[int, ...]:
+        ids = self.automaton.encode(word)
         if len(word) <= LONGEST_WORD:
             if len(self) >= MOST_WORDS:
                 self.clear()
@@ -119,15 +132,19 @@ class Encoder(dict):
             self[word] = ids
         return ids
 
-    def words(self, text: str) -> list[str]:
-        """The text's words and special tokens in order."""
-        if not self.specials or not self.specials.search(text):
-            return WORDS.findall(text)
-        parts = self.specials.split(text)
-        return [x for i, part in enumerate(parts) for x in ([part] if i % 2 else WORDS.findall(part))]
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.words(text))), np.int32)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text. Each different word is looked up once."""
+        words, counts = split_words(texts, self.pattern)
+        coded = words.dictionary_encode()
+        ids = [self[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        starts, flat = np.cumsum(sizes) - sizes, np.fromiter(chain.from_iterable(ids), np.int32)
+        word = coded.indices.to_numpy()
+        sizes = sizes[word]
+        done = np.concatenate([[0], np.cumsum(sizes)])
+        found = flat[np.repeat(starts[word] - done[:-1], sizes) + np.arange(done[-1])]
+        ends = done[np.concatenate([[0], np.cumsum(counts)])]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))
 
 
 def _tokenizer_file(path: str) -> dict:
@@ -153,7 +170,7 @@ def encoder(path: str) -> Encoder:
 def _labels(path: str) -> pa.Array:
     """The bytes that each id stands for; the last entry is empty, for ids that stand for none."""
     found = encoder(path)
-    texts = {i: text for text, i in found.automaton.labels.items()} | {i: text.encode() for text, (i,) in found.special.items()}
+    texts = {i: text for text, i in found.automaton.labels.items()} | {i: text for text, (i,) in found.special.items()}
     return pa.array([texts.get(i, b"") for i in range(max(texts) + 2)], pa.large_binary())
 
 
@@ -166,11 +183,8 @@ def encode(text: Column | str, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        found, coder = [], encoder(path)
-        for piece in pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
-            ids = [coder.encode(x or "") for x in piece.column("text").to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            found.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
+        parts = pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text", PIECE_BYTES)
+        found = [encoder(path).encode(part.column("text")) for part in parts]
         return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return run(text)
