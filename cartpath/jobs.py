@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartpath.config import CohortParams, PurchaseParams, ReportParams
 from cartpath.plans import cohorts, funnels, incremental, purchases, reports, views, visitors
 from cartpath.sources.ingest import ingest_table
-from cartpath.sources.tables import materialize, read_table, replace_table, save_table
+from cartpath.sources.tables import materialize, read_table, save_table
 
 COHORT = CohortParams()
 PURCHASE = PurchaseParams()
@@ -54,12 +54,12 @@ def active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new-visitor cohort, stored as table ``new_visitors``."""
-    return save_table(cohorts.new_visitors(_sessions(spark, data_dir), COHORT), "new_visitors")
+    return save_table(cohorts.new_visitors(_sessions(spark, data_dir), COHORT), "new_visitors", data_dir)
 
 
 def cohort_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation-window sessions of the cohort, stored as ``cohort_sessions``."""
-    return save_table(_cohort_plan(spark, data_dir), "cohort_sessions")
+    return save_table(_cohort_plan(spark, data_dir), "cohort_sessions", data_dir)
 
 
 def one_time_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def visitor_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table, stored (and overwritten on rerun) as ``session_facts``."""
-    return save_table(_facts(spark, data_dir), "session_facts")
+    return save_table(_facts(spark, data_dir), "session_facts", data_dir)
 
 
 def one_time_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,12 +273,12 @@ def eligible_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def bought_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible line paired with every product viewed in its order's sessions,
     stored as ``bought_viewed``."""
-    return save_table(_bought_viewed(spark, data_dir, dedupe=False), "bought_viewed")
+    return save_table(_bought_viewed(spark, data_dir, dedupe=False), "bought_viewed", data_dir)
 
 
 def bought_viewed_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated pair table every report reads, stored as ``bought_viewed_distinct``."""
-    return save_table(_pairs(spark, data_dir), "bought_viewed_distinct")
+    return save_table(_pairs(spark, data_dir), "bought_viewed_distinct", data_dir)
 
 
 def distinct_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +375,7 @@ def _previous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_session_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous-session pair rows with days to purchase, rebuilt as ``previous_session_views``."""
-    return replace_table(_previous(spark, data_dir), "previous_session_views")
+    return save_table(_previous(spark, data_dir), "previous_session_views", data_dir)
 
 
 def previous_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

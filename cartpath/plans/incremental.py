@@ -27,7 +27,6 @@ the observation window need no merge and are only recorded.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +35,7 @@ from pyspark.sql import types as T
 from cartpath.config import CohortParams
 from cartpath.operators.relational import not_in
 from cartpath.plans import cohorts
-from cartpath.sources.tables import as_date, scan_date_range, stored_path
+from cartpath.sources.tables import as_date, scan_date_range, source_key, stored_path
 from cartpath.streaming.common import path_exists, replace_days
 
 def day_date(text: str) -> _dt.date:
@@ -53,7 +52,7 @@ class FactsState:
     """Stored state of one incremental dashboard table."""
 
     def __init__(self, spark: SparkSession, source: str, name: str = "session_facts_incremental"):
-        key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+        key = source_key(source)
         self.spark = spark
         self.base = stored_path(spark, f"{name}/{key}")
         self.members = f"{self.base}/members"

@@ -6,8 +6,8 @@ repeated rows (all columns equal, NULLs equal), and stores the result. Values
 are never trimmed, recased, retyped or filled.
 
 Day-partitioned logs are written partitioned by their landing day; a run that
-loads some days replaces exactly those day partitions (dynamic partition
-overwrite), so reloading a day never touches the others, and late rows stay
+loads some days replaces exactly those day partitions, also where a day has no
+rows any more, so reloading a day never touches the others, and late rows stay
 under the day they landed. Before the write, rows are rebalanced by the
 partition column so each day is written by a few tasks (adaptive execution
 splits a heavy day), rather than every task writing a small file per day.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpath.sources.schemas import PARTITION_COLUMNS, SCHEMAS
-from cartpath.sources.tables import check_schema, read_table, save_table, table_path
+from cartpath.sources.tables import check_schema, read_table, save_days, save_table, table_path
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
@@ -53,9 +53,11 @@ def ingest_table(
     clean = dedupe_rows(rows)
     if part is not None:
         clean = clean.hint("rebalance", part)
-    stored = save_table(
-        clean, target or name, partition_by=part, replace_partitions=days is not None
-    )
+    target = target or name
+    if days is None:
+        stored = save_table(clean, target, data_dir, part)
+    else:
+        stored = save_days(clean, target, data_dir, part, days)
     return stored.select(*declared.fieldNames())
 
 

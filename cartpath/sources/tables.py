@@ -4,15 +4,26 @@ Raw tables live as ``<data_dir>/<name>.parquet`` (a file or a directory of
 part files, possibly partitioned). Stored results go under the cluster's
 shared checkpoint folder (``spark.checkpoint.dir``), which every executor can
 reach, so a stored table also cuts the lineage of the plan that produced it.
+
+A stored table has its own folder for each input it was made from. Every run
+writes a new version there, and a small file, ``current``, names the one to
+read. Results of earlier runs, or of other inputs, keep the files they read.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import json
 import os
 import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +31,9 @@ from cartpath.sources.schemas import SCHEMAS
 
 STORE_SUBDIR = "cartpath"
 
+#: Folders that this process made and may delete.
+_made_here: set[str] = set()
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -34,22 +48,45 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def _footer_columns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns of each file in ``path`` as text, or the path itself where only Spark can open the file."""
+    for batch in batches:
+        found = []
+        for path in batch.column("path").to_pylist():
+            try:
+                system, place = fs.FileSystem.from_uri(path)
+            except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+                found.append(path)
+                continue
+            with system.open_input_file(place) as file:
+                found.append(str(sorted((c.name, str(c.type)) for c in pq.read_schema(file))))
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(found, pa.string())], ["path", "columns"])
+
+
 def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Fail when the files at ``path`` do not carry exactly the declared columns.
+    """Fail when any file at ``path`` does not carry exactly the declared columns.
 
-    Only the file footers are read. Column order and nullability are ignored;
-    names and types must match, so drifting input stops the job instead of
-    being cast or filled with NULLs.
+    Only the files' footers are read, by many tasks at once; one file of each
+    layout found is then compared with the declared columns. Column order and
+    nullability are ignored; names and types must match, so a drifting file
+    stops the job instead of being cast or filled with NULLs. Columns that the
+    folder names hold (``dt=2021-01-01``) count for each file.
     """
-    found = spark.read.parquet(path).schema
-    want = sorted(_shape(declared))
-    have = sorted(_shape(found))
-    if want != have:
-        missing = sorted(set(want) - set(have))
-        extra = sorted(set(have) - set(want))
-        raise ValueError(
-            f"schema mismatch at {path}: missing or retyped {missing}, unexpected {extra}"
-        )
+    files = spark.read.parquet(path).inputFiles()
+    tasks = min(len(files), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = spark.createDataFrame([(f,) for f in files], "path string").repartition(max(tasks, 1))
+    layouts = rows.mapInArrow(_footer_columns, "path string, columns string").groupBy("columns").agg(F.min("path").alias("path"))
+    for row in layouts.toLocalIterator():
+        folders = row["path"].rpartition(os.path.basename(path.rstrip("/")))[2].split("/")[:-1]
+        named = {f.partition("=")[0] for f in folders if "=" in f}
+        want = sorted(x for x in _shape(declared) if x[0] not in named)
+        have = sorted(_shape(spark.read.parquet(row["path"]).schema))
+        if want != have:
+            missing = sorted(set(want) - set(have))
+            extra = sorted(set(have) - set(want))
+            raise ValueError(
+                f"schema mismatch at {row['path']}: missing or retyped {missing}, unexpected {extra}"
+            )
 
 
 def store_root(spark: SparkSession) -> str:
@@ -73,27 +110,108 @@ def stored_path(spark: SparkSession, name: str) -> str:
     return f"{store_root(spark)}/{STORE_SUBDIR}/{name}"
 
 
-def save_table(
-    df: DataFrame,
-    name: str,
-    partition_by: str | None = None,
-    replace_partitions: bool = False,
-) -> DataFrame:
-    """Store ``df`` as table ``name`` and return the stored rows.
-
-    A rerun overwrites the table. With ``replace_partitions`` only the
-    partitions present in ``df`` are replaced (dynamic partition overwrite),
-    so reloading one day leaves the other days alone.
+def source_key(source: str) -> str:
+    """A short name for an input location, for the folder of what was made from it."""
+    return hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path object for ``path``."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+class StoredTable:
+    """Versions of table ``name`` made from ``source``."""
+
+    def __init__(self, spark: SparkSession, name: str, source: str):
+        self.spark, self.folder = spark, stored_path(spark, f"tables/{name}/{source_key(source)}")
+
+    def _pointer(self) -> dict[str, Any]:
+        """What ``current`` says: the version's name and columns, or nothing before the first."""
+        system, pointer = _file_system(self.spark, f"{self.folder}/current")
+        return json.loads(self.spark.read.text(pointer.toString()).first()[0]) if system.exists(pointer) else {}
+
+    def current(self) -> str | None:
+        """Folder of the current version, or None before the first."""
+        found = self._pointer()
+        return f"{self.folder}/{found['version']}" if found else None
+
+    def read(self) -> DataFrame:
+        """Rows of the current version."""
+        found = self._pointer()
+        if not found:
+            raise LookupError(f"nothing stored in {self.folder}")
+        return read_version(self.spark, f"{self.folder}/{found['version']}", T.StructType.fromJson(found["schema"]))
+
+    def new_version(self) -> str:
+        """A folder for the next version. Nobody reads it before ``publish``."""
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        _made_here.add(path)
+        return path
+
+    def publish(self, version: str, schema: T.StructType) -> None:
+        """Make ``version`` current, in one step for those who read meanwhile."""
+        jvm = self.spark.sparkContext._jvm
+        system, draft = _file_system(self.spark, f"{version}.current")
+        out = system.create(draft, True)
+        out.write(json.dumps({"version": os.path.basename(version), "schema": schema.jsonValue()}).encode())
+        out.close()
+        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(system.getUri(), system.getConf())
+        files.rename(files.makeQualified(draft), files.makeQualified(jvm.org.apache.hadoop.fs.Path(f"{self.folder}/current")), options)
+
+    def old_versions(self) -> list[str]:
+        """Folders of all versions but the current one, also of runs that failed."""
+        system, folder = _file_system(self.spark, self.folder)
+        current = self.current()
+        names = [s.getPath().getName() for s in system.listStatus(folder) if s.isDirectory()] if system.exists(folder) else []
+        return sorted(f"{self.folder}/{n}" for n in names if f"{self.folder}/{n}" != current)
+
+    def remove_old_versions(self) -> list[str]:
+        """Delete the old versions that this process wrote, once no result reads them, and return those left by others."""
+        for path in _made_here.intersection(self.old_versions()):
+            system, place = _file_system(self.spark, path)
+            system.delete(place, True)
+            _made_here.discard(path)
+        return self.old_versions()
+
+
+def save_table(df: DataFrame, name: str, source: str, partition_by: str | None = None) -> DataFrame:
+    """Store ``df``, made from ``source``, as a new version of table ``name`` and return the stored rows."""
+    table = StoredTable(df.sparkSession, name, source)
+    version = table.new_version()
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(version)
+    table.publish(version, df.schema)
+    return read_version(df.sparkSession, version, df.schema)
+
+
+def save_days(df: DataFrame, name: str, source: str, partition_by: str, days: Sequence[str]) -> DataFrame:
+    """Replace ``days`` of table ``name`` by the rows of ``df``, also where it has none, and leave the other days alone.
+
+    The current version is changed in place, as copying all other days would cost more than the reload.
     """
-    spark = df.sparkSession
-    path = stored_path(spark, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-        if replace_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    spark, table = df.sparkSession, StoredTable(df.sparkSession, name, source)
+    version = table.current()
+    if version is None:
+        return save_table(df, name, source, partition_by)
+    seen = Observation()
+    counted = df.observe(seen, *[F.count_if(F.col(partition_by) == day).alias(day) for day in days])
+    counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(version)
+    for day in (day for day, n in seen.get.items() if not n):
+        spark.createDataFrame([], df.drop(partition_by).schema).write.mode("overwrite").parquet(f"{version}/{partition_by}={day}")
+    return read_version(spark, version, df.schema)
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def read_stored(spark: SparkSession, name: str, source: str) -> DataFrame:
+    """The current version of table ``name`` made from ``source``."""
+    return StoredTable(spark, name, source).read()
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -109,16 +227,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder, unique to this call, for the work tables of one run of ``name``."""
-    return stored_path(spark, f"work/{name}/{uuid.uuid4().hex}")
+    path = stored_path(spark, f"work/{name}/{uuid.uuid4().hex}")
+    _made_here.add(path)
+    return path
 
 
 def remove_run_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder made by ``run_folder`` (and nothing else) once it is no longer read."""
-    if f"/{STORE_SUBDIR}/work/" not in path:
+    """Delete a folder made by ``run_folder`` in this process, or a folder in it, once it is no longer read."""
+    if path not in _made_here and os.path.dirname(path) not in _made_here:
         raise ValueError(f"not a run folder: {path}")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    system, place = _file_system(spark, path)
+    system.delete(place, True)
 
 
 def save_at(df: DataFrame, path: str) -> DataFrame:
@@ -131,11 +250,6 @@ def save_at(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Drop-and-rebuild a stored table (same effect as an overwrite)."""
-    return save_table(df, name)
-
-
 def as_date(col: str | Column) -> Column:
     """A ``yyyy-MM-dd`` string column read as a date (invalid text is an error)."""
     c = F.col(col) if isinstance(col, str) else col

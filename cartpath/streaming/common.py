@@ -10,14 +10,13 @@ uncommitted batch on restart) leaves the tables as one run would.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cartpath.sources.schemas import SCHEMAS
-from cartpath.sources.tables import stored_path, table_path
+from cartpath.sources.tables import source_key, stored_path, table_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -57,7 +56,7 @@ def stream_state(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
 
     Keyed by the source location so two sources never share progress.
     """
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    key = source_key(source)
     base = stored_path(spark, f"streams/{job}/{key}")
     return f"{base}/table", f"{base}/checkpoint"
 
