@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpath.config import CohortParams, PurchaseParams, ReportParams
-from cartpath.plans import cohorts, funnels, incremental, purchases, reports, views, visitors
+from cartpath.plans import attribution, cohorts, funnels, incremental, purchases, reports, similar, views, visitors
 from cartpath.sources.ingest import ingest_table
 from cartpath.sources.tables import materialize, read_table, save_table
 
@@ -229,6 +229,11 @@ def heavy_page_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.heavy_page_viewers(_page_views(spark, data_dir), REPORT.heavy_viewer_min_share)
 
 
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product the ten most often viewed in the same sessions."""
+    return similar.similar_products(views.product_views(_page_views(spark, data_dir), _app_events(spark, data_dir), PURCHASE))
+
+
 # Bought versus viewed ----------------------------------------------------------
 
 
@@ -448,6 +453,18 @@ def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.visitor_identity_groups(_sessions(spark, data_dir))
 
 
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkouts credited to the channels of the sessions that led to them."""
+    return attribution.channel_attribution(_sessions(spark, data_dir))
+
+
+def buyer_acquisition_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The platforms and channels that first brought the buyers of each top-level category."""
+    return attribution.buyer_acquisition_channels(
+        _eligible(spark, data_dir), read_table(spark, data_dir, "listings"), _sessions(spark, data_dir)
+    )
+
+
 # Ingest ------------------------------------------------------------------------------
 
 

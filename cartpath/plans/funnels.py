@@ -109,6 +109,41 @@ def visitor_conversion_rates(funnel: DataFrame) -> DataFrame:
     return funnel.select(*VISITOR_KEYS, "visitors", *rates)
 
 
+def cohort_conversion_curve(facts: DataFrame, days: int = 30) -> DataFrame:
+    """Share of new visitors who have checked out by each day since their first session, by first-touch channel.
+
+    One row for each channel and each day up to ``days``, also where nothing changes. Visitors are
+    counted by the day of their first checkout; only these counts are added up in order.
+    """
+    checkout = F.min(F.when(F.col("has_checkout") == 1, as_date("dt")))
+    visitors = facts.groupBy("visitor_id", "first_channel").agg(F.datediff(checkout, F.min(as_date("dt"))).alias("day"))
+    counts = visitors.groupBy("first_channel", "day").agg(F.count(F.lit(1)).alias("visitors"))
+    by_day = F.map_from_entries(F.collect_list(F.when(F.col("day").isNotNull(), F.struct("day", "visitors"))))  # as many as there are days
+    channels = counts.groupBy("first_channel").agg(F.sum("visitors").alias("visitors"), by_day.alias("by_day"))
+    rows = channels.select("first_channel", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("day"), "visitors", F.col("by_day")[F.col("day")].alias("n"))
+    so_far = Window.partitionBy("first_channel").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("checkout_visitors", F.coalesce(F.sum("n").over(so_far), F.lit(0)))
+    return rows.select("first_channel", "day", "visitors", "checkout_visitors", (F.col("checkout_visitors") / F.col("visitors")).alias("checkout_rate"))
+
+
+def session_facts_by_landing_page(facts: DataFrame) -> DataFrame:
+    """Funnel of the dashboard table by the landing page class of each visitor's first session.
+
+    NULL is a page class of its own, and all sessions of a visitor count under the first one's.
+    """
+    first = F.max(F.when(F.col("session_rank") == 1, F.struct("landing_page_class")))
+    steps = {"has_marketplace": "marketplace", "has_view": "view", "has_cart_add": "cart_add", "has_checkout": "checkout"}
+    visitors = facts.groupBy("visitor_id").agg(
+        first.alias("first"), F.count_distinct("session_id").alias("sessions"), *[F.max(flag).alias(flag) for flag in steps]
+    )
+    out = visitors.groupBy(F.col("first.landing_page_class").alias("first_landing_page")).agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.sum("sessions").alias("sessions"),
+        *[F.count_if(F.col(flag) == 1).alias(f"{step}_visitors") for flag, step in steps.items()],
+    )
+    return out.withColumn("checkout_rate", F.col("checkout_visitors") / F.col("visitors"))
+
+
 def visitor_drilldown(
     facts: DataFrame, visitor_ids: list[str] | None = None, size: int = ReportParams.drilldown_size
 ) -> DataFrame:
@@ -400,3 +435,25 @@ SESSIONS_IN_DATE_RANGE_SQL = """
 SELECT * FROM web_sessions
 WHERE CAST(dt AS DATE) BETWEEN DATE '2021-01-01' AND DATE '2021-01-14'
 """
+
+COHORT_CONVERSION_CURVE_SQL = cohorts.COHORT_CTE + """
+, visitors AS (
+  SELECT visitor_id, first_channel, MIN(CASE WHEN has_checkout = 1 THEN CAST(dt AS DATE) END) - MIN(CAST(dt AS DATE)) AS day
+  FROM session_facts GROUP BY 1, 2
+)
+SELECT first_channel, CAST(d.range AS INTEGER) AS day, COUNT(*) AS visitors,
+       COUNT(CASE WHEN v.day <= d.range THEN 1 END) AS checkout_visitors,
+       COUNT(CASE WHEN v.day <= d.range THEN 1 END) / COUNT(*) AS checkout_rate
+FROM visitors v CROSS JOIN range(31) d GROUP BY 1, 2
+"""
+
+SESSION_FACTS_BY_LANDING_PAGE_SQL = cohorts.COHORT_CTE + """
+SELECT f.landing_page_class AS first_landing_page, COUNT(DISTINCT s.visitor_id) AS visitors, COUNT(DISTINCT s.session_id) AS sessions,
+       COUNT(DISTINCT CASE WHEN s.has_marketplace = 1 THEN s.visitor_id END) AS marketplace_visitors,
+       COUNT(DISTINCT CASE WHEN s.has_view = 1 THEN s.visitor_id END) AS view_visitors,
+       COUNT(DISTINCT CASE WHEN s.has_cart_add = 1 THEN s.visitor_id END) AS cart_add_visitors,
+       COUNT(DISTINCT CASE WHEN s.has_checkout = 1 THEN s.visitor_id END) AS checkout_visitors,
+       COUNT(DISTINCT CASE WHEN s.has_checkout = 1 THEN s.visitor_id END) / COUNT(DISTINCT s.visitor_id) AS checkout_rate
+FROM session_facts s JOIN session_facts f ON f.visitor_id = s.visitor_id AND f.session_rank = 1
+GROUP BY 1
+"""

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from cartpath import jobs
-from cartpath.plans import cohorts, funnels, purchases, reports, views, visitors
+from cartpath.plans import attribution, cohorts, funnels, purchases, reports, similar, views, visitors
 from cartpath.sources import ingest
 from tests.compare import assert_same
 
-PLAN_MODULES = (cohorts, funnels, views, purchases, reports, visitors)
+PLAN_MODULES = (attribution, cohorts, funnels, views, purchases, reports, similar, visitors)
 
 
 def _statement(name: str) -> str:
