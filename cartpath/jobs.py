@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartpath.config import CohortParams, PurchaseParams, ReportParams
 from cartpath.plans import attribution, cohorts, funnels, incremental, purchases, reports, similar, views, visitors
+from cartpath.sources import screening
 from cartpath.sources.ingest import ingest_table
 from cartpath.sources.tables import materialize, read_table, save_table
 
@@ -44,6 +45,11 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.session_facts(_cohort(spark, data_dir), COHORT)
 
 
+def _unranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard table's rows for reports that don't need ``session_rank``, which takes a sort of all sessions."""
+    return cohorts.enriched_sessions(_cohort(spark, data_dir), COHORT)
+
+
 # Visitor cohort and funnels -------------------------------------------------
 
 
@@ -99,27 +105,27 @@ def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_time_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel of one-time new visitors by visitor type, platform and medium."""
-    return funnels.one_time_funnel(cohorts.enriched_sessions(_cohort(spark, data_dir), COHORT))
+    return funnels.one_time_funnel(_unranked(spark, data_dir))
 
 
 def repeat_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel of repeat new visitors by profile segment and repeat bucket."""
-    return funnels.repeat_funnel(cohorts.enriched_sessions(_cohort(spark, data_dir), COHORT))
+    return funnels.repeat_funnel(_unranked(spark, data_dir))
 
 
 def session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reconciliation row over the dashboard table."""
-    return funnels.session_totals(_facts(spark, data_dir))
+    return funnels.session_totals(_unranked(spark, data_dir))
 
 
 def visitor_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort visitors reaching each funnel step, per profile segment."""
-    return funnels.visitor_funnel(_facts(spark, data_dir))
+    return funnels.visitor_funnel(_unranked(spark, data_dir))
 
 
 def visitor_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor funnel as conversion rates per segment."""
-    return funnels.visitor_conversion_rates(funnels.visitor_funnel(_facts(spark, data_dir)))
+    return funnels.visitor_conversion_rates(funnels.visitor_funnel(_unranked(spark, data_dir)))
 
 
 def visitor_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +138,19 @@ def visitor_channel_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.visitor_channel_switches(_facts(spark, data_dir))
 
 
+def cohort_conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly new visitors reach their first checkout, by first-touch channel."""
+    return funnels.cohort_conversion_curve(_unranked(spark, data_dir))
+
+
+def session_facts_by_landing_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel of the new-visitor cohort by the page class it first landed on."""
+    return funnels.session_facts_by_landing_page(_facts(spark, data_dir))
+
+
 def repeat_bucket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort visitors and sessions per visitor type and repeat bucket."""
-    return funnels.repeat_bucket_distribution(_facts(spark, data_dir))
+    return funnels.repeat_bucket_distribution(_unranked(spark, data_dir))
 
 
 def daily_channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,6 +429,19 @@ def approx_purchase_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return reports.approx_purchase_lag_quantiles(_pairs(spark, data_dir), REPORT.quantile_accuracy)
 
 
+def bought_viewed_reports(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Store the deduplicated pair table and every report on it, each under its own name, and count their rows.
+
+    The logs are read once, for the pair table; all reports read it as stored. ``pairs``, a pair table
+    stored earlier, takes the place of the logs. A rerun makes new versions of all tables. Without any pairs the job fails, as their ratios are undefined.
+    """
+    stored = {"bought_viewed_distinct": save_table(_pairs(spark, data_dir) if pairs is None else pairs, "bought_viewed_distinct", data_dir)}
+    for name, report in reports.pair_reports(REPORT).items():
+        source = stored["previous_session_views" if name in reports.OF_PREVIOUS_SESSIONS else "bought_viewed_distinct"]
+        stored[name] = save_table(report(source), name, data_dir)
+    return spark.createDataFrame([(name, table.count()) for name, table in stored.items()], "table_name string, rows long")
+
+
 # Visitor log ---------------------------------------------------------------------
 
 
@@ -503,6 +532,11 @@ def ingest_gift_card_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_table(spark, data_dir, "gift_card_orders")
 
 
+def quarantine_unusable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside raw rows that later jobs can't use, and count them by reason."""
+    return screening.quarantine_unusable_rows(spark, data_dir)
+
+
 def session_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table maintained day by day; converges to ``session_facts``."""
     return incremental.session_facts_incremental(

@@ -9,8 +9,8 @@ Plan shape. Per-visitor facts (session counts, first day, signed-in count,
 first touch) are grouped aggregates joined back to the session rows, not
 windows over a visitor's whole history: aggregates combine map-side, so a
 visitor holding a large share of all sessions is reduced before the shuffle
-and only ever meets a one-row-per-visitor table in a join. That join still
-brings a visitor's sessions to one task. The only per-row numbering, ``session_rank``,
+and only ever meets a one-row-per-visitor table in a join, which Spark can
+split where one visitor has most rows. The only per-row numbering, ``session_rank``,
 runs over range-partitioned slices of a visitor's rows (see
 ``cartpath.operators.relational.number_rows``).
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cartpath.config import CohortParams
 from cartpath.functions.columns import channel, funnel_flags, platform, repeat_bucket, signed_in
-from cartpath.operators.relational import not_in, number_rows
+from cartpath.operators.relational import join_back, not_in, number_rows
 from cartpath.sources.tables import as_date, scan_date_range
 
 DEFAULT = CohortParams()
@@ -90,13 +90,9 @@ def cohort_sessions(
 
 def with_horizon(cohort: DataFrame, p: CohortParams = DEFAULT) -> DataFrame:
     """Cohort rows with ``observed_count`` (cohort rows of the visitor) and ``first_dt``."""
-    stats = cohort.groupBy("visitor_id").agg(
-        F.count(F.lit(1)).alias("observed_count"),
-        F.min(as_date("dt")).alias("first_dt"),
-    )
-    return cohort.join(stats, "visitor_id").select(
-        *cohort.columns, "observed_count", "first_dt"
-    )
+    stats = F.struct(F.count(F.lit(1)).alias("observed_count"), F.min(as_date("dt")).alias("first_dt"))
+    found = join_back(cohort, cohort.groupBy("visitor_id").agg(stats.alias("stats")), ["visitor_id"], "stats")
+    return found.select(*cohort.columns, "stats.observed_count", "stats.first_dt")
 
 
 def _within_horizon(p: CohortParams):
@@ -183,8 +179,8 @@ def visitor_first_touch(cohort: DataFrame, p: CohortParams = DEFAULT) -> DataFra
     )
 
 
-def enriched_sessions(cohort: DataFrame, p: CohortParams = DEFAULT) -> DataFrame:
-    """Kept rows with visitor profile, funnel flags, session channel and rank.
+def enriched_sessions(cohort: DataFrame, p: CohortParams = DEFAULT, ranked: bool = False) -> DataFrame:
+    """Kept rows with visitor profile, funnel flags, session channel and, if ``ranked``, session rank.
 
     Carries ``observed_count`` so the one-time and repeat funnels can split it.
     """
@@ -201,13 +197,16 @@ def enriched_sessions(cohort: DataFrame, p: CohortParams = DEFAULT) -> DataFrame
         *[c.alias(n) for n, c in funnel_flags().items()],
     )
     profiles = visitor_profiles(kept, p)
-    ranked = number_rows(narrow, "visitor_id", "dt", "session_id", "session_rank")
-    return ranked.join(profiles, "visitor_id")
+    columns = [c for c in profiles.columns if c != "visitor_id"]
+    profiles = profiles.select("visitor_id", F.struct(*columns).alias("profile"))
+    if ranked:
+        narrow = number_rows(narrow, "visitor_id", "dt", "session_id", "session_rank")
+    return join_back(narrow, profiles, ["visitor_id"], "profile").select(*narrow.columns, *[f"profile.{c}" for c in columns])
 
 
 def session_facts(cohort: DataFrame, p: CohortParams = DEFAULT) -> DataFrame:
     """The 19-column dashboard table: one row per kept cohort session."""
-    return enriched_sessions(cohort, p).select(*SESSION_FACT_COLUMNS)
+    return enriched_sessions(cohort, p, ranked=True).select(*SESSION_FACT_COLUMNS)
 
 
 # DuckDB statements over the raw tables (registered under their own names)

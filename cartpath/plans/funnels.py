@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.config import CHECKOUT_STEPS, CohortParams, ReportParams
 from cartpath.functions.columns import channel, funnel_flags, platform, positive_flag, signed_in
+from cartpath.operators.relational import join_back
 from cartpath.plans import cohorts
 from cartpath.sources.tables import as_date, scan_date_range
 
@@ -249,7 +250,7 @@ def cohort_weekly_retention(
     rows = cohorts.cohort_sessions(sessions, new, p).select("visitor_id", as_date("dt").alias("d"))
     first = rows.groupBy("visitor_id").agg(F.min("d").alias("first_dt"))
     weekly = (
-        rows.join(first, "visitor_id")
+        join_back(rows, first, ["visitor_id"], "first_dt")
         .where(F.col("d") >= F.col("first_dt"))
         .select(
             "visitor_id",

@@ -6,10 +6,10 @@ import pytest
 
 from cartpath import jobs
 from cartpath.plans import attribution, cohorts, funnels, purchases, reports, similar, views, visitors
-from cartpath.sources import ingest
+from cartpath.sources import ingest, screening
 from tests.compare import assert_same
 
-PLAN_MODULES = (attribution, cohorts, funnels, views, purchases, reports, similar, visitors)
+PLAN_MODULES = (attribution, cohorts, funnels, views, purchases, reports, screening, similar, visitors)
 
 
 def _statement(name: str) -> str:
