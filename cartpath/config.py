@@ -103,6 +103,7 @@ class ReportParams:
     previous_category_min_orders: int = 3
     previous_product_min_orders: int = 2
     previous_rank: int = 2
+    together_min_orders: int = 3
     drilldown_size: int = 12
     heavy_viewer_min_share: float = 0.05
     top_products_per_day: int = 10

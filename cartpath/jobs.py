@@ -10,12 +10,15 @@ rows. The plans themselves are in ``cartpath.plans``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartpath.config import CohortParams, PurchaseParams, ReportParams
-from cartpath.plans import attribution, cohorts, funnels, incremental, purchases, reports, similar, views, visitors
+from cartpath.operators.changes import changed_rows
+from cartpath.plans import attribution, carts, cohorts, funnels, incremental, intent, purchases, reports, similar, views, visitors
+from cartpath.plans import page_flow as flow
 from cartpath.sources import screening
 from cartpath.sources.ingest import ingest_table
-from cartpath.sources.tables import materialize, read_table, save_table
+from cartpath.sources.tables import as_date, materialize, read_table, save_table
 
 COHORT = CohortParams()
 PURCHASE = PurchaseParams()
@@ -148,6 +151,31 @@ def session_facts_by_landing_page(spark: SparkSession, data_dir: str) -> DataFra
     return funnels.session_facts_by_landing_page(_facts(spark, data_dir))
 
 
+def new_visitor_cohort_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the new visitors of every fortnight get in the funnel.
+
+    Their dashboard tables are stored as ``session_facts_by_cohort``, marked with ``cohort_start``.
+    """
+    sessions = _sessions(spark, data_dir)
+    last_day = sessions.agg(F.max(as_date("dt"))).first()[0] or COHORT.cohort_start
+    facts = cohorts.rolling_session_facts(sessions, last_day, COHORT)
+    return funnels.new_visitor_cohort_trend(save_table(facts, "session_facts_by_cohort", data_dir, partition_by="cohort_start"))
+
+
+def session_facts_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of the dashboard table that changed between the build at the end of the cohort window and that from all days.
+
+    Both builds are stored as versions of ``session_facts``; the later one is current.
+    """
+    sessions = _sessions(spark, data_dir)
+    early = sessions.where(as_date("dt") <= F.lit(COHORT.cohort_end))
+    builds = []
+    for rows in (early, sessions):
+        cohort = materialize(cohorts.cohort_sessions(rows, cohorts.new_visitors(rows, COHORT), COHORT), "cohort_sessions")
+        builds.append(save_table(cohorts.session_facts(cohort, COHORT), "session_facts", data_dir))
+    return changed_rows(*builds, "session_id", ignore=["session_rank"])
+
+
 def repeat_bucket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort visitors and sessions per visitor type and repeat bucket."""
     return funnels.repeat_bucket_distribution(_unranked(spark, data_dir))
@@ -250,6 +278,11 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar.similar_products(views.product_views(_page_views(spark, data_dir), _app_events(spark, data_dir), PURCHASE))
 
 
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kind of page visitors open next within a web session, and on which they leave."""
+    return flow.page_flow(_page_views(spark, data_dir))
+
+
 # Bought versus viewed ----------------------------------------------------------
 
 
@@ -442,6 +475,24 @@ def bought_viewed_reports(spark: SparkSession, data_dir: str, pairs: DataFrame |
     return spark.createDataFrame([(name, table.count()) for name, table in stored.items()], "table_name string, rows long")
 
 
+def purchase_intent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each product viewed before an order is to be in it, by models that did not see the order.
+
+    A model of all orders is stored as well, see ``cartpath.plans.intent.load_model``.
+    """
+    seen = intent.views_before_orders(read_table(spark, data_dir, "order_sessions"), _page_views(spark, data_dir), _app_events(spark, data_dir), PURCHASE)
+    rows = materialize(intent.with_bought(intent.viewed_products(seen), read_table(spark, data_dir, "order_items")), "purchase_intent")
+    if not rows.isEmpty():
+        intent.save_model(intent.fit(rows), spark, data_dir)
+    return intent.purchase_intent_scores(rows)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of products that several orders hold, and how far that is beyond chance."""
+    lines = purchases.valid_order_items(read_table(spark, data_dir, "order_items"), read_table(spark, data_dir, "gift_card_orders"), PURCHASE)
+    return carts.bought_together(lines, REPORT.together_min_orders)
+
+
 # Visitor log ---------------------------------------------------------------------
 
 
@@ -482,6 +533,11 @@ def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.visitor_identity_groups(_sessions(spark, data_dir))
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who filled a cart and never checked out afterwards on any of their browsers."""
+    return carts.abandoned_carts(_sessions(spark, data_dir))
+
+
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkouts credited to the channels of the sessions that led to them."""
     return attribution.channel_attribution(_sessions(spark, data_dir))

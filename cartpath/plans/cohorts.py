@@ -17,13 +17,16 @@ runs over range-partitioned slices of a visitor's rows (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+import re
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.config import CohortParams
 from cartpath.functions.columns import channel, funnel_flags, platform, repeat_bucket, signed_in
 from cartpath.operators.relational import join_back, not_in, number_rows
-from cartpath.sources.tables import as_date, scan_date_range
+from cartpath.sources.tables import as_date, materialize, scan_date_range
 
 DEFAULT = CohortParams()
 
@@ -209,6 +212,37 @@ def session_facts(cohort: DataFrame, p: CohortParams = DEFAULT) -> DataFrame:
     return enriched_sessions(cohort, p, ranked=True).select(*SESSION_FACT_COLUMNS)
 
 
+def rolling_session_facts(sessions: DataFrame, last_day: _dt.date, p: CohortParams = DEFAULT) -> DataFrame:
+    """The dashboard table of every cohort that is observed to its end by ``last_day``, marked with ``cohort_start``.
+
+    Cohort windows follow one another without gaps, and all other dates of ``p`` move along. Each visitor's
+    active days are looked at once for all cohorts: a visitor is new in a window if the active day before the first one in it
+    lies before the lookback. So the log isn't read again for each cohort. Sessions without a visitor are left out.
+    """
+    if p.lookback_end != p.cohort_start - _dt.timedelta(days=1):
+        raise ValueError("the lookback must end the day before the cohort window")
+    window, lookback, observed = ((end - start).days for start, end in (
+        (p.cohort_start, p.cohort_end + _dt.timedelta(days=1)), (p.lookback_start, p.cohort_start), (p.cohort_start, p.observe_end)
+    ))
+    last_start = p.cohort_start + _dt.timedelta(days=(last_day - p.observe_end).days // window * window)
+    sessions = scan_date_range(sessions, p.lookback_start, last_start + _dt.timedelta(days=observed)).where(F.col("visitor_id").isNotNull())
+
+    days = sessions.select("visitor_id", as_date("dt").alias("day")).distinct()
+    days = days.withColumn("before", F.lag("day").over(Window.partitionBy("visitor_id").orderBy("day")))
+    number = F.floor(F.datediff("day", F.lit(p.cohort_start)) / window).cast("int")
+    days = days.withColumn("cohort_start", F.date_add(F.lit(p.cohort_start), number * window))
+    unseen = F.col("before").isNull() | (F.col("before") < F.date_sub("cohort_start", lookback))
+    new = days.where(F.col("cohort_start").between(F.lit(p.cohort_start), F.lit(last_start)) & unseen)
+    new = materialize(new.select(F.col("visitor_id").alias("new_visitor"), "cohort_start"), "new_visitors_by_cohort")
+
+    day = as_date("dt")
+    found = sessions.join(new, (F.col("visitor_id") == F.col("new_visitor")) & day.between(F.col("cohort_start"), F.date_add("cohort_start", observed)))
+    # A visitor who is new again after a lookback without a visit counts as another one there.
+    found = found.withColumn("visitor_id", F.struct("cohort_start", "visitor_id")).select(*sessions.columns)
+    facts = session_facts(materialize(found, "sessions_by_cohort"), p)
+    return facts.select("visitor_id.cohort_start", *[F.col("visitor_id.visitor_id" if c == "visitor_id" else c).alias(c) for c in facts.columns])
+
+
 # DuckDB statements over the raw tables (registered under their own names)
 # stating what the jobs above return; the test suite compares against them.
 
@@ -293,3 +327,29 @@ VISITOR_FIRST_TOUCH_SQL = (
     "CAST(session_count AS BIGINT) AS session_count, repeat_times FROM facts_full"
 )
 SESSION_FACTS_SQL = COHORT_CTE + "SELECT * FROM session_facts"
+
+
+def _moved(statement: str, days: int) -> str:
+    """``statement`` with all its dates ``days`` later."""
+    return re.sub(r"DATE '([0-9-]+)'", lambda m: f"DATE '{_dt.date.fromisoformat(m[1]) + _dt.timedelta(days=days)}'", statement)
+
+
+NEW_VISITOR_COHORT_TREND_SQL = " UNION ALL ".join(
+    "SELECT * FROM ("
+    + _moved(
+        COHORT_CTE
+        + """
+SELECT DATE '2021-01-01' AS cohort_start, first_channel, COUNT(DISTINCT visitor_id) AS visitors,
+       COUNT(DISTINCT CASE WHEN repeat_times <> 'No repeat' THEN visitor_id END) AS repeat_visitors,
+       COUNT(DISTINCT CASE WHEN has_marketplace = 1 THEN visitor_id END) AS marketplace_visitors,
+       COUNT(DISTINCT CASE WHEN has_view = 1 THEN visitor_id END) AS view_visitors,
+       COUNT(DISTINCT CASE WHEN has_cart_add = 1 THEN visitor_id END) AS cart_add_visitors,
+       COUNT(DISTINCT CASE WHEN has_checkout = 1 THEN visitor_id END) AS checkout_visitors,
+       COUNT(DISTINCT CASE WHEN has_checkout = 1 THEN visitor_id END) / COUNT(DISTINCT visitor_id) AS checkout_rate
+FROM session_facts WHERE DATE '2021-03-01' <= (SELECT MAX(CAST(dt AS DATE)) FROM web_sessions) GROUP BY 2
+""",
+        14 * k,
+    )
+    + ")"
+    for k in range(6)
+)

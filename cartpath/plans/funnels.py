@@ -145,6 +145,17 @@ def session_facts_by_landing_page(facts: DataFrame) -> DataFrame:
     return out.withColumn("checkout_rate", F.col("checkout_visitors") / F.col("visitors"))
 
 
+def new_visitor_cohort_trend(facts: DataFrame) -> DataFrame:
+    """How many visitors of each cohort reach each funnel step, by first-touch channel, on rows marked with ``cohort_start``."""
+    keys = ["cohort_start", "first_channel"]
+    visitors = facts.groupBy(*keys, "visitor_id").agg(
+        F.max((F.col("repeat_times") != "No repeat").cast("int")).alias("repeats"), *[F.max(flag).alias(flag) for flag, _ in VISITOR_STEPS]
+    )
+    steps = [F.count_if(F.col(flag) == 1).alias(out) for flag, out in (("repeats", "repeat_visitors"), *VISITOR_STEPS)]
+    out = visitors.groupBy(*keys).agg(F.count(F.lit(1)).alias("visitors"), *steps)
+    return out.withColumn("checkout_rate", F.col("checkout_visitors") / F.col("visitors"))
+
+
 def visitor_drilldown(
     facts: DataFrame, visitor_ids: list[str] | None = None, size: int = ReportParams.drilldown_size
 ) -> DataFrame:

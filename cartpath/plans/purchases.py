@@ -54,20 +54,20 @@ PAIR_COLUMNS = (
 )
 
 
+def valid_order_items(items: DataFrame, gift_cards: DataFrame, p: PurchaseParams = DEFAULT) -> DataFrame:
+    """Non-replacement lines of valid orders, excluding gift card orders (SQL NOT IN, compared as text)."""
+    cond = F.col("status").isin(*p.valid_statuses) & (F.col("is_replacement_order") == 0)
+    return not_in(items.where(cond), gift_cards, "order_id").select(*items.columns)
+
+
 def eligible_order_items(
     items: DataFrame, gift_cards: DataFrame, p: PurchaseParams = DEFAULT
 ) -> DataFrame:
-    """First-checkout, non-replacement lines of valid orders from ``orders_from``,
-    excluding gift card orders (SQL NOT IN, compared as text)."""
-    cond = (
-        F.col("status").isin(*p.valid_statuses)
-        & (F.col("is_replacement_order") == 0)
-        & (F.col("checkout_rank") == 1)
-        & (F.col("order_date") >= F.lit(p.orders_from))
-    )
+    """Valid lines of first checkouts from ``orders_from`` on."""
+    cond = (F.col("checkout_rank") == 1) & (F.col("order_date") >= F.lit(p.orders_from))
     if p.orders_to is not None:
         cond = cond & (F.col("order_date") <= F.lit(p.orders_to))
-    return not_in(items.where(cond), gift_cards, "order_id").select(*items.columns)
+    return valid_order_items(items.where(cond), gift_cards, p)
 
 
 def _listing_side(listings: DataFrame, key: str, prefix: str, dedupe: bool) -> DataFrame:

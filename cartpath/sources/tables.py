@@ -169,12 +169,18 @@ class StoredTable:
         names = [s.getPath().getName() for s in system.listStatus(folder) if s.isDirectory()] if system.exists(folder) else []
         return sorted(f"{self.folder}/{n}" for n in names if f"{self.folder}/{n}" != current)
 
+    def remove_version(self, path: str) -> None:
+        """Delete one old version that this process wrote, once no result reads it; the others stay."""
+        if path not in _made_here.intersection(self.old_versions()):
+            raise ValueError(f"not an old version made here: {path}")
+        system, place = _file_system(self.spark, path)
+        system.delete(place, True)
+        _made_here.discard(path)
+
     def remove_old_versions(self) -> list[str]:
         """Delete the old versions that this process wrote, once no result reads them, and return those left by others."""
         for path in _made_here.intersection(self.old_versions()):
-            system, place = _file_system(self.spark, path)
-            system.delete(place, True)
-            _made_here.discard(path)
+            self.remove_version(path)
         return self.old_versions()
 
 

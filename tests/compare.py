@@ -15,6 +15,8 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return int(v)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):

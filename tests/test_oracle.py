@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from cartpath import jobs
-from cartpath.plans import attribution, cohorts, funnels, purchases, reports, similar, views, visitors
+from cartpath.plans import attribution, carts, cohorts, funnels, page_flow, purchases, reports, similar, views, visitors
 from cartpath.sources import ingest, screening
 from tests.compare import assert_same
 
-PLAN_MODULES = (attribution, cohorts, funnels, views, purchases, reports, screening, similar, visitors)
+PLAN_MODULES = (attribution, carts, cohorts, funnels, page_flow, views, purchases, reports, screening, similar, visitors)
 
 
 def _statement(name: str) -> str:
