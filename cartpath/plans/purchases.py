@@ -97,7 +97,7 @@ def session_views_of(
         links = links.distinct()
         sessions = links.select("session_id").distinct()
         web, app = (x.join(sessions, "session_id", "left_semi").distinct() for x in (web, app))
-    return V.attach_views(links, web, app, p.merge)
+    return V.attach_views(links, web, app, p.merge, repeats=not dedupe)
 
 
 def bought_viewed(

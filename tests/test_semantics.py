@@ -304,6 +304,20 @@ def test_web_first_merge_multiplies_and_union_does_not(spark):
     assert sorted(r.viewed_product_id for r in union.collect()) == [1, 2, 3, 4, 5]
 
 
+def test_web_views_with_all_values_are_not_repeated_for_app_views(spark):
+    import datetime as dt
+
+    ts = dt.datetime(2021, 4, 2, 10, 0)
+    links = spark.createDataFrame([(1, "2021-04-05", 1, s, "2021-04-02", "Tablet", "ORDER") for s in "stu"], ORDER_SESSIONS)
+    web = [("s", "v", "VIEW_PRODUCT", p, None, "2021-04-02", ts) for p in range(20)]
+    web += [("s", None, "VIEW_PRODUCT", 70, None, "2021-04-02", ts), ("s", "v", "VIEW_PRODUCT", None, None, "2021-04-02", ts)]
+    app = [(s, "d", "View", "Product", str(p), None, "2021-04-02", ts) for s in "st" for p in range(100, 110)]
+    web, app = views.web_product_views(_pv(spark, web)), views.app_product_views(_app(spark, app))
+    every, fewer = (views.attach_views(links, web, app, repeats=repeats) for repeats in (True, False))
+    assert fewer.distinct().exceptAll(every.distinct()).isEmpty() and every.distinct().exceptAll(fewer.distinct()).isEmpty()
+    assert every.count() == 22 * 10 + 10 + 1 and fewer.count() == 20 + 2 * 10 + 10 + 1
+
+
 def test_web_view_without_product_takes_app_product(spark):
     import datetime as dt
 
