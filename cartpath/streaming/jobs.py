@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartpath.config import PurchaseParams
 from cartpath.functions.columns import funnel_flags
@@ -16,17 +17,26 @@ from cartpath.plans import views as V
 from cartpath.sources.schemas import SCHEMAS
 from cartpath.sources.tables import read_table
 from cartpath.streaming.common import (
+    BATCH,
     append_new_rows,
     batch_days,
+    read_batches,
     read_stream,
-    replace_days,
     run_available,
     stream_state,
+    write_batch,
 )
 
 DEFAULT = PurchaseParams()
 
 
+def _schema(**types: str) -> T.StructType:
+    schema = T.StructType()
+    for name, kind in types.items():
+        schema.add(name, kind)
+    return schema
+
+
 def stream_ingest(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -40,10 +50,10 @@ def stream_ingest(
     stream = read_stream(spark, data_dir, name, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(batch, target)
+        append_new_rows(batch, target, batch_id)
 
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
-    return spark.read.schema(SCHEMAS[name]).parquet(target).select(*SCHEMAS[name].fieldNames())
+    return read_batches(spark, target, SCHEMAS[name]).select(*SCHEMAS[name].fieldNames())
 
 
 def stream_page_view_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,28 +74,32 @@ SESSION_FLAG_TOTALS = (
 )
 
 
-def merge_session_funnel_batch(batch: DataFrame, keys_path: str, result_path: str) -> None:
+SESSION_COUNTS = ("sessions", *[out for _, out in SESSION_FLAG_TOTALS])
+#: What a batch is the first to tell about a session: 1 if it is new, and 1 for each flag that it did not have before.
+SESSION_NEWS = _schema(dt="string", session_id="string", **dict.fromkeys(SESSION_COUNTS, "integer"))
+SESSION_TOTALS = _schema(dt="string", **dict.fromkeys(SESSION_COUNTS, "long"))
+
+
+def merge_session_funnel_batch(batch: DataFrame, batch_id: int, news_path: str, totals_path: str) -> None:
     """Fold one batch of web sessions into the daily session funnel.
 
-    The batch's (day, session, flags) keys are added to a key table with set
-    semantics; the days the batch touched are then recounted from the key
-    table and their result partitions replaced.
+    Sessions are compared with what earlier batches told of them, and what is new is added to the day's counts.
     """
-    flags = funnel_flags()
-    keys = batch.select("dt", "session_id", *[c.alias(n) for n, c in flags.items()])
-    keys = keys.where(F.col("session_id").isNotNull())
     days = batch_days(batch)
     if not days:
         return
-    append_new_rows(keys, keys_path)
-    spark = batch.sparkSession
-    stored = spark.read.schema(keys.schema).parquet(keys_path).where(F.col("dt").isin(days))
-    per_session = stored.groupBy("dt", "session_id").agg(*[F.max(n).alias(n) for n in flags])
-    counts = per_session.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        *[F.count(F.when(F.col(f) == 1, True)).alias(o) for f, o in SESSION_FLAG_TOTALS],
+    flags = funnel_flags()
+    told = batch.where(F.col("session_id").isNotNull()).groupBy("dt", "session_id").agg(
+        F.lit(1).alias("sessions"), *[F.max(flags[flag]).alias(out) for flag, out in SESSION_FLAG_TOTALS]
     )
-    replace_days(counts, result_path)
+    spark = batch.sparkSession
+    known = read_batches(spark, news_path, SESSION_NEWS).where(F.col("dt").isin(days) & (F.col(BATCH) < batch_id))
+    known = known.groupBy("dt", "session_id").agg(F.struct(*[F.max(c).alias(c) for c in SESSION_COUNTS]).alias("known"))
+    news = [(F.col(c) > F.coalesce(F.col(f"known.{c}"), F.lit(0))).cast("int").alias(c) for c in SESSION_COUNTS]
+    news = told.join(known, ["dt", "session_id"], "left").select("dt", "session_id", *news)
+    write_batch(news.where(F.greatest(*SESSION_COUNTS) > 0), news_path, batch_id, "dt")
+    written = read_batches(spark, news_path, SESSION_NEWS).where(F.col("dt").isin(days) & (F.col(BATCH) == batch_id))
+    write_batch(written.groupBy("dt").agg(*[F.sum(c).alias(c) for c in SESSION_COUNTS]), totals_path, batch_id)
 
 
 def stream_daily_session_funnel(
@@ -93,48 +107,35 @@ def stream_daily_session_funnel(
 ) -> DataFrame:
     """Running daily session funnel over streaming web sessions."""
     base, checkpoint = stream_state(spark, "daily_session_funnel", data_dir)
-    keys_path, result_path = f"{base}/keys", f"{base}/result"
+    news_path, totals_path = f"{base}/news", f"{base}/totals"
     stream = read_stream(spark, data_dir, "web_sessions", max_files_per_trigger)
     run_available(
-        stream.writeStream.foreachBatch(
-            lambda b, i: merge_session_funnel_batch(b, keys_path, result_path)
-        ),
-        checkpoint,
+        stream.writeStream.foreachBatch(lambda b, i: merge_session_funnel_batch(b, i, news_path, totals_path)), checkpoint
     )
-    cols = [F.col("dt").cast("string").alias("dt"), "sessions", *[o for _, o in SESSION_FLAG_TOTALS]]
-    return spark.read.parquet(result_path).select(*cols)
+    return read_batches(spark, totals_path, SESSION_TOTALS).groupBy("dt").agg(*[F.sum(c).alias(c) for c in SESSION_COUNTS])
 
 
-def merge_product_view_batch(
-    batch: DataFrame, batch_id: int, partials_path: str, result_path: str
-) -> None:
+#: A product's views in a session by batch; ``sessions`` is 1 in the first batch that has the session, and 0 for views without one.
+VIEW_NEWS = _schema(dt="string", source="string", product_id="long", session_id="string", views="long", sessions="integer")
+VIEW_TOTALS = _schema(dt="string", source="string", product_id="long", views="long", sessions="long")
+
+
+def merge_product_view_batch(batch: DataFrame, batch_id: int, news_path: str, totals_path: str) -> None:
     """Fold one batch of product views into the daily product view counts.
 
-    View counts add up across batches, so each batch's partial counts are
-    stored under its own batch id (a replayed batch overwrites its own
-    partials); touched days are then recounted from all partials.
+    Views add up; a session counts with the first batch that has it.
     """
     days = batch_days(batch)
     if not days:
         return
-    partial = (
-        batch.groupBy("dt", "source", "product_id", "session_id")
-        .agg(F.count(F.lit(1)).alias("views"))
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    )
-    (
-        partial.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt", "batch_id")
-        .parquet(partials_path)
-    )
-    spark = batch.sparkSession
-    stored = spark.read.parquet(partials_path).where(F.col("dt").isin(days))
-    counts = stored.groupBy("dt", "source", "product_id").agg(
-        F.sum("views").cast("bigint").alias("views"),
-        F.count_distinct("session_id").alias("sessions"),
-    )
-    replace_days(counts, result_path)
+    keys, spark = ["dt", "source", "product_id", "session_id"], batch.sparkSession
+    known = read_batches(spark, news_path, VIEW_NEWS).where(F.col("dt").isin(days) & (F.col(BATCH) < batch_id) & (F.col("sessions") == 1))
+    views = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("views")).join(known.select(*keys, F.lit(1).alias("known")), keys, "left")
+    first = (F.col("known").isNull() & F.col("session_id").isNotNull()).cast("int")
+    write_batch(views.select(*keys, "views", first.alias("sessions")), news_path, batch_id, "dt")
+    written = read_batches(spark, news_path, VIEW_NEWS).where(F.col("dt").isin(days) & (F.col(BATCH) == batch_id))
+    totals = written.groupBy("dt", "source", "product_id").agg(F.sum("views").alias("views"), F.sum("sessions").alias("sessions"))
+    write_batch(totals, totals_path, batch_id)
 
 
 def stream_daily_product_views(
@@ -145,7 +146,7 @@ def stream_daily_product_views(
 ) -> DataFrame:
     """Daily product view counts maintained while web and app logs stream in."""
     base, checkpoint = stream_state(spark, "daily_product_views", data_dir)
-    partials_path, result_path = f"{base}/partials", f"{base}/result"
+    news_path, totals_path = f"{base}/news", f"{base}/totals"
     web = V.web_product_views(read_stream(spark, data_dir, "web_page_views", max_files_per_trigger), p)
     app = V.app_product_views(read_stream(spark, data_dir, "app_events", max_files_per_trigger), p)
     views = (
@@ -154,14 +155,10 @@ def stream_daily_product_views(
         .where(F.col("product_id").isNotNull())
     )
     run_available(
-        views.writeStream.foreachBatch(
-            lambda b, i: merge_product_view_batch(b, i, partials_path, result_path)
-        ),
-        checkpoint,
-    )
-    return spark.read.parquet(result_path).select(
-        F.col("dt").cast("string").alias("dt"), "source", "product_id", "views", "sessions"
+        views.writeStream.foreachBatch(lambda b, i: merge_product_view_batch(b, i, news_path, totals_path)), checkpoint
     )
+    totals = read_batches(spark, totals_path, VIEW_TOTALS)
+    return totals.groupBy("dt", "source", "product_id").agg(F.sum("views").alias("views"), F.sum("sessions").alias("sessions"))
 
 
 def stream_order_session_app_views(

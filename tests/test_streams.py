@@ -53,10 +53,39 @@ def test_stream_ingest_restart_keeps_each_row_once(spark, odd):
 def test_replayed_batch_appends_nothing(spark, odd):
     target = os.path.join(tempfile.mkdtemp(prefix="replay-"), "t")
     batch = read_table(spark, odd, "app_events").limit(500)
-    append_new_rows(batch, target)
-    once = spark.read.schema(batch.schema).parquet(target).count()
-    append_new_rows(batch, target)
-    assert spark.read.schema(batch.schema).parquet(target).count() == once == batch.distinct().count()
+    for batch_id in (0, 0, 1):  # written, replayed, and landed once more in another batch
+        append_new_rows(batch, target, batch_id)
+        assert spark.read.schema(batch.schema).parquet(target).count() == batch.distinct().count()
+
+
+def test_daily_funnel_counts_each_session_once_over_batches(spark, tmp_path):
+    news, totals = str(tmp_path / "news"), str(tmp_path / "totals")
+    batches = [
+        [dict(session_id="a", visitor_id="v", dt="2021-01-01"), dict(session_id="b", visitor_id="v", dt="2021-01-01", view_product=1)],
+        [dict(session_id="a", visitor_id="v", dt="2021-01-01", cart_add=2), dict(session_id="b", visitor_id="v", dt="2021-01-01", view_product=1)],
+        [dict(session_id="c", visitor_id="v", dt="2021-01-02", checkout_order_confirmation=1)],
+    ]
+    for batch_id in (0, 1, 1, 2, 2):  # batches 1 and 2 are replayed
+        S.merge_session_funnel_batch(sessions_df(spark, batches[batch_id]), batch_id, news, totals)
+    got = S.read_batches(spark, totals, S.SESSION_TOTALS).groupBy("dt").agg(*[F.sum(c) for c in S.SESSION_COUNTS])
+    assert sorted(map(tuple, got.collect())) == [("2021-01-01", 2, 2, 1, 1, 0), ("2021-01-02", 1, 1, 0, 0, 1)]
+
+
+def test_product_views_count_each_session_once_over_batches(spark, tmp_path):
+    news, totals = str(tmp_path / "news"), str(tmp_path / "totals")
+    columns = "dt string, source string, product_id long, session_id string"
+    batches = [[("2021-04-01", "web", 5, "a"), ("2021-04-01", "web", 5, "a"), ("2021-04-01", "web", 5, None)], [("2021-04-01", "web", 5, "a"), ("2021-04-01", "web", 5, "b")]]
+    for batch_id in (0, 1, 1):
+        S.merge_product_view_batch(spark.createDataFrame(batches[batch_id], columns), batch_id, news, totals)
+    assert [tuple(r) for r in S.read_batches(spark, totals, S.VIEW_TOTALS).groupBy("dt").agg(F.sum("views"), F.sum("sessions")).collect()] == [("2021-04-01", 5, 2)]
+
+
+def test_streams_of_empty_tables(spark, odd):
+    root = tempfile.mkdtemp(prefix="landing-")
+    for name in ("web_sessions", "web_page_views", "app_events", "order_sessions"):
+        _land(root, name, read_table(spark, odd, name).limit(0), 0)
+    for job in (S.stream_daily_session_funnel, S.stream_daily_product_views, S.stream_page_view_ingest, S.stream_app_event_ingest, S.stream_order_session_app_views):
+        assert job(spark, root).isEmpty()
 
 
 def test_stream_daily_product_views_restart_matches_batch(spark, odd):
