@@ -19,6 +19,8 @@ from cartpath.sources.tables import run_folder, save_at
 EDITS = 2
 #: Shorter lines repeat only as exact copies: a few edits would turn them into something else.
 LEAST_CHARS = 20
+#: Common letters, whose counts rule out most pairs that no few edits can join.
+LETTERS = "aeioutnsrlhdcmgp"
 #: Up to so many lines (8 bytes each) are sent to every task to fetch their texts; more are joined by a shuffle.
 BROADCAST_LINES = 2_000_000
 
@@ -30,20 +32,27 @@ def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
     return size * i + longer, size + (F.lit(edits - i) < length % (edits + 1)).cast("int")
 
 
-def _keys(line: Column, edits: int) -> Column:
-    """Where a line is filed (``own``) and where it looks for lines at most as long."""
-    n, keys = F.length(line), []
+def _keys(line: Column, n: Column, edits: int) -> list[tuple[Column, bool]]:
+    """Where a line of length ``n`` looks for lines at most as long, and whether it is filed there itself."""
+    keys = []
     for less in range(edits + 1):
         length = n - less
         for i in range(edits + 1):
             start, size = _segment(length, i, edits)
             # Edits before the segment move it by i at most, those after it leave edits - i.
             for move in range(max(-i, less - edits + i), min(i, less + edits - i) + 1):
-                text = F.substring(line, start + move + 1, size)
-                keys.append(F.struct(F.lit(False).alias("own"), F.xxhash64(F.lit(i), length, text).alias("key")))
-                if not less and not move:
-                    keys.append(F.struct(F.lit(True).alias("own"), F.xxhash64(F.lit(i), length, text).alias("key")))
-    return F.array(*keys)
+                keys.append((F.xxhash64(F.lit(i), length, F.substring(line, start + move + 1, size)), not less and not move))
+    return keys
+
+
+def _letter_counts(line: Column) -> Column:
+    """How often each of 16 letters stands in ``line``, modulo 16, in one number."""
+    return sum((F.shiftleft((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(x)))).cast("long") % 16, 4 * i) for i, x in enumerate(LETTERS)), F.lit(0))
+
+
+def _least_edits_twice(a: Column, b: Column) -> Column:
+    """A number that is at most twice the edits between lines with these ``_letter_counts``: an edit takes one letter away, adds one, or does both."""
+    return sum((F.least(d, 16 - d) for d in ((F.shiftrightunsigned(a, 4 * i) - F.shiftrightunsigned(b, 4 * i)).bitwiseAND(F.lit(15)) for i in range(16))), F.lit(0))
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -106,16 +115,24 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def similar_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``(a, b)``, the ids of different lines at most ``edits`` apart, each pair once. A line's id is its XXH64."""
-    long = _lines(docs).where(F.length("line") >= max(least_chars, edits + 1)).select("line_id", "line")
-    keys = long.select("line_id", F.explode(_keys(F.col("line"), edits)).alias("k")).select("line_id", "k.*").distinct()
-    filed = keys.where("own").select("key", F.col("line_id").alias("a"))
-    sought = keys.where("not own").select("key", F.col("line_id").alias("b"))
-    met = filed.join(sought, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    """``(a, b)``, the ids of different lines at most ``edits`` apart, each pair once. A line's id is its XXH64.
+
+    Copies of a line become one before it is filed. Lines that meet are first compared by their letters, within
+    the join, so that many variants of one line give few pairs.
+    """
+    long = _lines(docs).withColumn("n", F.length("line")).where(F.col("n") >= max(least_chars, edits + 1))
+    keys = _keys(F.col("line"), F.col("n"), edits)
+    lines = long.select("line_id", F.struct(_letter_counts(F.col("line")).alias("letters"), F.array(*[k for k, _ in keys]).alias("keys")).alias("x"))
+    lines = lines.groupBy("line_id").agg(F.any_value("x").alias("x"))
+    own = F.array(*[F.col("x.keys")[i] for i, (_, filed) in enumerate(keys) if filed])
+    filed = lines.select(F.explode(own).alias("key"), F.col("line_id").alias("a"), F.col("x.letters").alias("of_a"))
+    sought = lines.select(F.explode("x.keys").alias("key"), F.col("line_id").alias("b"), F.col("x.letters").alias("of_b"))
+    alike = (F.col("a") != F.col("b")) & (_least_edits_twice(F.col("of_a"), F.col("of_b")) <= 2 * edits)
+    met = filed.join(sought, (filed["key"] == sought["key"]) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     met = save_at(met, f"{run_folder(docs.sparkSession, 'lines')}/met")
     ids = met.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     ids = F.broadcast(ids) if met.count() * 2 <= BROADCAST_LINES else ids
-    texts = long.join(ids, "line_id", "left_semi").distinct()
+    texts = long.select("line_id", "line").join(ids, "line_id", "left_semi").distinct()
     pairs = met.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a").join(
         texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b"
     )

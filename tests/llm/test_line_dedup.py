@@ -39,6 +39,17 @@ def test_similar_lines_match_comparing_every_pair(spark):
     assert {tuple(r) for r in line_dedup.similar_lines(docs).collect()} == {(r["a"], r["b"]) for r in every.collect()}
 
 
+def test_variants_of_one_line_make_few_pairs(spark, monkeypatch):
+    rng, line = random.Random(5), "several words that all of these made-up lines have in common, one after another"
+    at = [rng.randrange(len(line)) for _ in range(300)]
+    variants = {line[:i] + "".join(rng.choice("abcdefghiklmnoprstuw") for _ in range(6)) + line[i:] for i in at}
+    compared = []
+    monkeypatch.setattr(line_dedup, "save_at", lambda df, path, save=line_dedup.save_at: compared.append(save(df, path)) or compared[-1])
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate([*variants, line, line + "s"])], "doc_id long, text string")
+    assert line_dedup.similar_lines(docs).count() >= 1
+    assert compared[0].count() < 0.1 * len(variants) ** 2 / 2
+
+
 def test_repeats_keep_the_first(spark):
     long = "a line that is long enough to compare"
     rows = [(2, f"{long}!\nshort\n\n{long}"), (1, f"short\n{long}\nshorT"), (3, None), (4, ""), (5, "x" * 100_000)]
