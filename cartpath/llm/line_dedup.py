@@ -52,7 +52,12 @@ def _letter_counts(line: Column) -> Column:
 
 def _least_edits_twice(a: Column, b: Column) -> Column:
     """A number that is at most twice the edits between lines with these ``_letter_counts``: an edit takes one letter away, adds one, or does both."""
-    return sum((F.least(d, 16 - d) for d in ((F.shiftrightunsigned(a, 4 * i) - F.shiftrightunsigned(b, 4 * i)).bitwiseAND(F.lit(15)) for i in range(16))), F.lit(0))
+
+    def apart(i: int) -> Column:
+        x, y = (F.shiftright(counts, 4 * i).bitwiseAND(F.lit(15)) for counts in (a, b))
+        return F.least(F.abs(x - y), 16 - F.abs(x - y))
+
+    return sum((apart(i) for i in range(16)), F.lit(0))
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:

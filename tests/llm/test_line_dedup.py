@@ -32,6 +32,7 @@ def test_edit_distance_matches_the_built_in(spark, edits):
 def test_similar_lines_match_comparing_every_pair(spark):
     rng = random.Random(4)
     lines = ["".join(rng.choice("abcd ") for _ in range(rng.randrange(20, 45))) for _ in range(120)]
+    lines += ["p" * 9 + x for x in lines[:10]] + ["eeee" * 4 + x for x in lines[:10]]  # letters that stand there very often
     lines += [_edited(rng, x, rng.randrange(1, 5)) for x in lines]
     docs = spark.createDataFrame([(i, "\n".join(lines[i::40]), "x") for i in range(40)], "doc_id long, text string, line string")
     texts = spark.createDataFrame([(x,) for x in set(lines)], "x string").where("length(x) >= 20").withColumn("a", F.xxhash64("x"))
