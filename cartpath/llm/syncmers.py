@@ -2,10 +2,10 @@
 
 A run of words is chosen when the smallest hash among its words is that of its first or last
 word. Whether a run is chosen depends on its own words alone, so two texts
-choose the same runs wherever they agree, whatever stands around. The chosen
-runs anchor one text to another: those that both have in the same order show how much the
-texts share, however short the shared part is. The smallest of the anchors' hashes make up a
-fingerprint of bounded size whose overlap estimates that of all anchors; it is too
+choose the same runs wherever they agree, whatever stands around. The hashes of the chosen
+runs, in order, are a text's fingerprint: those that two fingerprints have in the same order show how much the
+texts share, however short the shared part is. The smallest of the hashes make up a
+digest of bounded size whose overlap estimates that of all anchors; it is too
 coarse for a short passage in long texts. Everything runs as Spark expressions.
 """
 
@@ -28,7 +28,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def anchors(text: Column, words: int = WORDS) -> Column:
-    """All anchors of a text in order: ``hash``, and ``word``, the place of the first word from 0.
+    """All anchors of a text in order: ``hash``, of 32 bits, and ``word``, the place of the first word from 0.
 
     Words are what white space separates. Anchors that begin before the text have places
     below 0. NULL, empty and blank texts have none: an empty array.
@@ -42,7 +42,8 @@ def anchors(text: Column, words: int = WORDS) -> Column:
             return F.least(F.get(hashes, i), F.get(hashes, i + words - 1)) <= inner
 
         def anchor(i: Column) -> Column:
-            return F.struct(F.xxhash64(*[F.get(hashes, i + j) for j in range(words)]).alias("hash"), (i - (words - 1)).alias("word"))
+            run = F.xxhash64(*[F.get(hashes, i + j) for j in range(words)])
+            return F.struct(F.shiftrightunsigned(run, 32).alias("hash"), (i - (words - 1)).alias("word"))
 
         every = F.transform(F.filter(F.sequence(F.lit(0), F.size(hashes) - words), is_anchor), anchor)
         return F.when(F.size(hashes) > 2 * (words - 1), every).otherwise(F.expr("cast(array() as array<struct<hash: bigint, word: int>>)"))
@@ -55,7 +56,7 @@ def digest(anchors: Column, size: int = SIZE) -> Column:
     return F.slice(F.array_sort(F.array_distinct(anchors["hash"])), 1, size)
 
 
-def fingerprint(text: Column, words: int = WORDS, size: int = SIZE) -> Column:
+def bounded_fingerprint(text: Column, words: int = WORDS, size: int = SIZE) -> Column:
     """The ``size`` smallest anchor hashes of a text, ascending. Equal texts have equal fingerprints."""
     return digest(anchors(text, words), size)
 
@@ -126,12 +127,12 @@ def shared_part(a: Column, b: Column) -> Column:
 
 
 def likeness(a: Column, b: Column, size: int = SIZE) -> Column:
-    """Estimated share of anchors that two fingerprints' texts have in common, 0 to 1; 1 for two empty ones."""
+    """Estimated share of anchors that two bounded fingerprints' texts have in common, 0 to 1; 1 for two empty ones."""
     both = F.slice(F.array_sort(F.array_union(a, b)), 1, size)
     common = F.size(F.array_intersect(F.array_intersect(both, a), b))
     return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))
 
 
-def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as hexadecimal digits, sixteen for each anchor."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
+def fingerprint(anchors: Column) -> Column:
+    """The hashes of all ``anchors`` in order as text, eight hexadecimal digits for each. Equal texts have equal fingerprints."""
+    return F.lower(F.array_join(F.transform(anchors["hash"], lambda h: F.lpad(F.hex(h), 8, "0")), ""))
