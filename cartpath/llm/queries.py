@@ -72,7 +72,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document. A document counts as a repository and its source as the owner."""
     found = secrets.find_secrets(_table(spark, data_dir, "documents"), F.col("doc_id"), F.col("source"))
-    places = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
     def count(test: Callable[[Column], Column]) -> Column:
         return F.size(F.filter("spans", test)).cast("long")
@@ -83,8 +85,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id",
         *[count(of_kind(kind)).alias(f"n_{kind}") for kind in secrets.PATTERNS],
-        F.sha2(places, 256).alias("base_sha256"),
-        places.alias("spans"),
+        F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(*secrets.PATTERNS))), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
         count(lambda s: s["example"]).alias("n_examples"),
         count(lambda s: s["owners"] == 1).alias("n_of_one_owner"),
     )
