@@ -246,6 +246,19 @@ def remove_run_folder(spark: SparkSession, path: str) -> None:
     system.delete(place, True)
 
 
+def remove_work_tables(spark: SparkSession) -> int:
+    """Delete the work tables of all runs in this process, once their results have been consumed, and return how many.
+
+    Stored tables stay, and so does what other processes made.
+    """
+    work = stored_path(spark, "work/")
+    folders = [path for path in _made_here if path.startswith(work)]
+    for path in folders:
+        remove_run_folder(spark, path)
+        _made_here.discard(path)
+    return len(folders)
+
+
 def save_at(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored rows.
 

@@ -250,6 +250,31 @@ def test_first_touch_constant_within_visitor(spark, sf001):
     assert per.where(" or ".join(f"{c} > 1" for c in per.columns[1:])).count() == 0
 
 
+def test_join_of_a_dominant_visitor_is_split(spark):
+    rows = spark.range(60_000).select(
+        F.concat(F.lit("s"), "id").alias("session_id"),
+        F.when(F.col("id") % 2 == 0, "crawler").otherwise(F.concat(F.lit("v"), F.col("id") % 5000)).alias("visitor_id"),
+        F.lit("2021-01-05").alias("dt"),
+    )
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        found = cohorts.with_horizon(rows.repartition(8))
+        assert {r["observed_count"] for r in found.collect() if r["visitor_id"] == "crawler"} == {30_000}
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 # Ranking operators against brute-force windows -------------------------------------
 
 

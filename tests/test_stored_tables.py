@@ -8,7 +8,7 @@ import pytest
 
 from cartpath.sources.ingest import ingest_table
 from cartpath.sources.schemas import APP_EVENTS, GIFT_CARD_ORDERS, LISTINGS
-from cartpath.sources.tables import StoredTable, read_stored, save_table
+from cartpath.sources.tables import StoredTable, materialize, read_stored, remove_work_tables, save_table
 
 
 def _listings(spark, folder, titles):
@@ -74,3 +74,12 @@ def test_reload_of_a_day_that_is_now_empty(spark, tmp_path):
     events({"2021-01-01": 9, "2021-01-03": 1})
     found = ingest_table(spark, str(tmp_path), "app_events", days=["2021-01-02", "2021-01-03"])
     assert days(found) == days(read_stored(spark, "app_events", str(tmp_path))) == {"2021-01-01": 2, "2021-01-03": 1}
+
+
+def test_work_tables_can_be_removed(spark, tmp_path):
+    source, rows = str(tmp_path), spark.createDataFrame([("a",)], "title string")
+    work, kept = materialize(rows, "titles"), save_table(rows, "titles", source)
+    assert _titles(work) == ["a"] and remove_work_tables(spark) >= 1
+    with pytest.raises(Exception):
+        spark.read.parquet(*work.inputFiles()).count()
+    assert _titles(kept) == ["a"] and remove_work_tables(spark) == 0
