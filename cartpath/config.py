@@ -7,6 +7,7 @@ analysis over another period without touching the plans.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from dataclasses import dataclass, field
 
 
@@ -112,16 +113,19 @@ class ReportParams:
     cohort_weeks_base: _dt.date = field(default_factory=lambda: _d("2021-01-01"))
 
 
-def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def cluster_settings(
+    input_bytes: int, target_partition_bytes: int = 256 << 20, shuffled_share: float = 0.1
+) -> dict[str, str]:
     """Session settings for running the jobs over ``input_bytes`` of raw logs.
 
-    The initial shuffle partition count is sized so each partition holds about
-    ``target_partition_bytes`` of the input; adaptive execution then coalesces
+    Jobs filter rows, drop columns and add up before they shuffle, so their largest
+    shuffle carries about ``shuffled_share`` of the input. The initial partition count
+    is sized so each partition holds about ``target_partition_bytes`` of that; adaptive execution then coalesces
     small partitions, splits skewed ones (a crawler visitor, a hot product) in
     sort-merge joins, and broadcasts a join side only when its measured
     runtime size is under the threshold.
     """
-    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    partitions = max(200, math.ceil(input_bytes * shuffled_share / target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

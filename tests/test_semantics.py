@@ -511,7 +511,9 @@ def test_cluster_settings_scale_shuffle_partitions_with_input():
     small = cluster_settings(1 << 30)
     large = cluster_settings(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20) // 10
+    every = cluster_settings(100 << 40, shuffled_share=1)
+    assert int(every["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
