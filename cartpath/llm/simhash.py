@@ -102,8 +102,11 @@ def spanning_links(prints: np.ndarray, most: int) -> list[tuple[int, int]]:
 
 def _links(prints: DataFrame, most: int) -> DataFrame:
     """Links ``(a, b)`` between documents that stand for distinct fingerprints, enough to connect every group."""
-    cells = prints.select("doc_id", "fingerprint", F.explode(_cells(F.col("fingerprint"), most)).alias("cell"))
-    shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # A few megabytes of fingerprints have many times as much in cells, so they are dealt out to more tasks than their size asks for.
+    dealt = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    cells = dealt.select("doc_id", "fingerprint", F.explode(_cells(F.col("fingerprint"), most)).alias("cell"))
+    # Spark sizes this table by the fingerprints too, and would broadcast it through the driver without the hint.
+    shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").hint("merge")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     member = F.struct("doc_id", "fingerprint")

@@ -53,6 +53,14 @@ def test_groups_match_comparing_every_pair(spark, monkeypatch):
     assert len({c for _, c in got.values()}) < len(rows)
 
 
+def test_cells_are_neither_broadcast_nor_made_by_few_tasks(spark, tmp_path):
+    prints = spark.range(2000).selectExpr("id AS doc_id", "xxhash64(id) AS fingerprint")
+    prints.coalesce(1).write.parquet(str(tmp_path / "prints"))
+    plan = simhash._links(spark.read.parquet(str(tmp_path / "prints")), 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_spanning_links_connect_what_all_pairs_connect():
     rng = random.Random(1)
     centre = rng.getrandbits(64)
