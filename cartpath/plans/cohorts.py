@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.config import CohortParams
@@ -125,6 +125,24 @@ def kept_sessions(cohort: DataFrame, p: CohortParams = DEFAULT) -> DataFrame:
     return with_horizon(cohort, p).where(_within_horizon(p))
 
 
+def profile_columns(p: CohortParams = DEFAULT) -> list[Column]:
+    """Visitor-level columns from a visitor's counts of sessions and its ``first`` one."""
+    needed = F.when(
+        F.col("observed_count") == 1, F.lit(p.min_signed_in_one_time)
+    ).otherwise(F.lit(p.min_signed_in_repeat))
+    return [
+        F.when(F.col("signed_in_count") >= needed, F.lit("Signed-in User"))
+        .otherwise(F.lit("Visitor"))
+        .alias("visitor_type"),
+        F.col("first.platform").alias("first_platform"),
+        F.col("first.medium").alias("first_medium"),
+        F.col("first.channel").alias("first_channel"),
+        F.col("session_count").cast("bigint").alias("session_count"),
+        repeat_bucket("session_count").alias("repeat_times"),
+        F.col("observed_count"),
+    ]
+
+
 def visitor_profiles(kept: DataFrame, p: CohortParams = DEFAULT) -> DataFrame:
     """Visitor-level columns from the kept rows, one row per visitor.
 
@@ -148,21 +166,7 @@ def visitor_profiles(kept: DataFrame, p: CohortParams = DEFAULT) -> DataFrame:
         F.max("observed_count").alias("observed_count"),
         first.alias("first"),
     )
-    needed = F.when(
-        F.col("observed_count") == 1, F.lit(p.min_signed_in_one_time)
-    ).otherwise(F.lit(p.min_signed_in_repeat))
-    return agg.select(
-        "visitor_id",
-        F.when(F.col("signed_in_count") >= needed, F.lit("Signed-in User"))
-        .otherwise(F.lit("Visitor"))
-        .alias("visitor_type"),
-        F.col("first.platform").alias("first_platform"),
-        F.col("first.medium").alias("first_medium"),
-        F.col("first.channel").alias("first_channel"),
-        F.col("session_count").cast("bigint").alias("session_count"),
-        repeat_bucket("session_count").alias("repeat_times"),
-        "observed_count",
-    )
+    return agg.select("visitor_id", *profile_columns(p))
 
 
 def visitor_type_labels(cohort: DataFrame, p: CohortParams = DEFAULT) -> DataFrame:
@@ -182,23 +186,22 @@ def visitor_first_touch(cohort: DataFrame, p: CohortParams = DEFAULT) -> DataFra
     )
 
 
+def session_columns() -> list[Column]:
+    """Columns of the dashboard table that a session has by itself, whatever else its visitor did."""
+    return [
+        *[F.col(c) for c in ("session_id", "visitor_id", "dt", "signin_status", "device_cat", "medium", "landing_page_class")],
+        channel().alias("session_channel"),
+        *[c.alias(n) for n, c in funnel_flags().items()],
+    ]
+
+
 def enriched_sessions(cohort: DataFrame, p: CohortParams = DEFAULT, ranked: bool = False) -> DataFrame:
     """Kept rows with visitor profile, funnel flags, session channel and, if ``ranked``, session rank.
 
     Carries ``observed_count`` so the one-time and repeat funnels can split it.
     """
     kept = kept_sessions(cohort, p)
-    narrow = kept.select(
-        "session_id",
-        "visitor_id",
-        "dt",
-        "signin_status",
-        "device_cat",
-        "medium",
-        "landing_page_class",
-        channel().alias("session_channel"),
-        *[c.alias(n) for n, c in funnel_flags().items()],
-    )
+    narrow = kept.select(*session_columns())
     profiles = visitor_profiles(kept, p)
     columns = [c for c in profiles.columns if c != "visitor_id"]
     profiles = profiles.select("visitor_id", F.struct(*columns).alias("profile"))

@@ -3,20 +3,17 @@
 Days of web sessions arrive in order. For a day inside the observation
 window the job
 
-1. adds the day's new cohort visitors (active in the cohort window, absent
-   from the lookback year) to a stored member table, partition = day;
-2. stores the day's rows of member visitors in a cohort-row table, partition
-   = day;
-3. recomputes the dashboard rows of just the visitors with a row that day,
-   from all their stored cohort rows, and stores them as that day's facts
-   partition;
+1. finds the day's cohort visitors: those known from earlier days and, inside the
+   cohort window, those absent from the lookback year;
+2. merges the day's sessions into what is stored about these visitors (counts,
+   first session, type) and stores the result, partition = day;
+3. stores the day's dashboard rows with their final rank, partition = day;
 4. records the day as done.
 
-The table is read as, for every visitor, the rows of the latest day
-partition holding that visitor: a visitor's rows are recomputed whole
-whenever they gain a row, and days arrive in order, so the latest partition
-holds their current rows. A day therefore writes only the rows of the
-visitors it touched, never the whole table again.
+A session's own columns and its rank never change, as later days only add later
+sessions. The table is read as all stored sessions, each with its visitor's latest
+partition. A day therefore writes each of its sessions once and one row for each
+visitor it touched, however long their history.
 
 Every step overwrites what it wrote for that day, so processing a day twice,
 or stopping and restarting between days, ends in the same table; after the
@@ -27,16 +24,19 @@ the observation window need no merge and are only recorded.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartpath.config import CohortParams
-from cartpath.operators.relational import not_in
+from cartpath.functions.columns import channel, platform, signed_in
+from cartpath.operators.relational import join_back, not_in, number_rows
 from cartpath.plans import cohorts
-from cartpath.sources.tables import as_date, scan_date_range, source_key, stored_path
-from cartpath.streaming.common import path_exists, replace_days
+from cartpath.sources.tables import as_date, remove_run_folder, run_folder, save_at, scan_date_range, source_key, stored_path
+from cartpath.streaming.common import path_exists
+
 
 def day_date(text: str) -> _dt.date:
     """A ``yyyy-MM-dd`` day string of the log as a date."""
@@ -47,6 +47,13 @@ PROGRESS_SCHEMA = T.StructType(
     [T.StructField("day", T.StringType()), T.StructField("facts_version", T.StringType())]
 )
 
+#: What is stored about a visitor after a day; ``earlier_count`` are the kept sessions before it.
+VISITOR_SCHEMA = (
+    "visitor_id string, first_dt date, earlier_count bigint, signed_in_count bigint, visitor_type string, first_platform string, "
+    "first_medium string, first_channel string, session_count bigint, repeat_times string, observed_count bigint, day string"
+)
+_VISITOR_LEVEL = ("visitor_type", "first_platform", "first_medium", "first_channel", "session_count", "repeat_times")
+
 
 class FactsState:
     """Stored state of one incremental dashboard table."""
@@ -54,34 +61,34 @@ class FactsState:
     def __init__(self, spark: SparkSession, source: str, name: str = "session_facts_incremental"):
         key = source_key(source)
         self.spark = spark
-        self.base = stored_path(spark, f"{name}/{key}")
-        self.members = f"{self.base}/members"
-        self.rows = f"{self.base}/cohort_rows"
+        self.base = stored_path(spark, f"{name}/{key}/by_day")
+        self.visitors = f"{self.base}/visitors"
         self.progress = f"{self.base}/progress"
         self.facts = f"{self.base}/facts"
 
     def facts_path(self, day: str) -> str:
         return f"{self.facts}/day={day}"
 
+    def visitors_path(self, day: str) -> str:
+        return f"{self.visitors}/day={day}"
+
+    def visitor_days(self) -> DataFrame:
+        """What each day stored about its visitors; no rows before the first."""
+        if not path_exists(self.spark, self.visitors):
+            return self.spark.createDataFrame([], VISITOR_SCHEMA)
+        return self.spark.read.schema(VISITOR_SCHEMA).parquet(self.visitors)
+
     def current_facts(self, empty: DataFrame) -> DataFrame:
-        """For every visitor, the rows of the latest day partition holding them.
+        """All stored sessions, each with its visitor's columns after the latest day that has the visitor.
 
-        ``empty`` is an empty table with the dashboard columns. The latest day
-        per visitor is found from the distinct (visitor, day) pairs and joined
-        back on both columns, so a visitor with many rows is spread over as
-        many join keys as it has stored days.
+        ``empty`` is an empty table with the dashboard columns.
         """
         if not path_exists(self.spark, self.facts):
             return empty
-        schema = T.StructType([*empty.schema.fields, T.StructField("day", T.StringType())])
-        rows = self.spark.read.schema(schema).parquet(self.facts)
-        latest = (
-            rows.select("visitor_id", "day")
-            .distinct()
-            .groupBy("visitor_id")
-            .agg(F.max_by("day", as_date("day")).alias("day"))
-        )
-        return rows.join(latest, ["visitor_id", "day"]).select(*cohorts.SESSION_FACT_COLUMNS)
+        schema = T.StructType([f for f in empty.schema.fields if f.name not in _VISITOR_LEVEL])
+        rows = self.spark.read.schema(schema).parquet(self.facts).select(*schema.fieldNames())
+        found = join_back(rows, _latest(self.visitor_days(), _VISITOR_LEVEL), ["visitor_id"], "latest")
+        return found.select(*rows.columns, "latest.*").select(*cohorts.SESSION_FACT_COLUMNS)
 
     def last_done(self) -> tuple[str | None, str | None]:
         """(last completed day, facts version path) or (None, None)."""
@@ -97,6 +104,11 @@ class FactsState:
         ).parquet(self.progress)
 
 
+def _latest(visitor_days: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(visitor_id, latest)``: the given columns of each visitor's latest day."""
+    return visitor_days.groupBy("visitor_id").agg(F.max_by(F.struct(*columns), as_date("day")).alias("latest"))
+
+
 def _empty_facts(spark: SparkSession, sessions: DataFrame, p: CohortParams) -> DataFrame:
     return cohorts.session_facts(sessions.limit(0), p)
 
@@ -112,20 +124,52 @@ def merge_day(
 
     ``lookback`` holds the distinct visitor ids of the lookback year.
     """
-    spark = state.spark
-    day_rows = sessions.where(F.col("dt") == F.lit(day))
-    if p.cohort_start <= day_date(day) <= p.cohort_end:
-        active = day_rows.select("visitor_id", "dt").distinct()
-        replace_days(not_in(active, lookback, "visitor_id", null_aware=p.null_aware), state.members)
-    if not path_exists(spark, state.members):
+    spark, date = state.spark, F.lit(day).cast("date")
+    joining = p.cohort_start <= day_date(day) <= p.cohort_end
+    if not joining and not path_exists(spark, state.visitors):
         return
-    members = spark.read.parquet(state.members).select("visitor_id").distinct()
-    todays = day_rows.join(members, "visitor_id", "left_semi").select(*sessions.columns)
-    replace_days(todays, state.rows)
-    stored_rows = spark.read.schema(sessions.schema).parquet(state.rows).select(*sessions.columns)
-    affected = todays.select("visitor_id").distinct()
-    recomputed = cohorts.session_facts(stored_rows.join(affected, "visitor_id", "left_semi"), p)
-    recomputed.write.mode("overwrite").parquet(state.facts_path(day))
+    folder = run_folder(spark, "arriving_day")
+    # Stored first, so that Spark knows how small a day is and brings its visitors to those stored, not the other way round.
+    arrived = save_at(sessions.where(F.col("dt") == F.lit(day)).select(*cohorts.session_columns()), f"{folder}/sessions")
+    seen = arrived.select("visitor_id").distinct()
+    earlier = state.visitor_days().where(as_date("day") < date).join(seen, "visitor_id")
+    known = save_at(_latest(earlier, earlier.columns), f"{folder}/known")
+    members = not_in(seen, lookback, "visitor_id", null_aware=p.null_aware) if joining else known
+    todays = arrived.join(members.select("visitor_id"), "visitor_id", "left_semi").select(*arrived.columns)
+
+    visitors = save_at(_merged(todays, known, date, p), state.visitors_path(day))
+    numbered = number_rows(todays, "visitor_id", "dt", "session_id", "number")
+    before = visitors.select("visitor_id", F.struct("first_dt", "earlier_count").alias("before"))
+    kept = join_back(numbered, before, ["visitor_id"], "before").where(date <= F.date_add("before.first_dt", p.horizon_days))
+    rank = (F.col("before.earlier_count") + F.col("number")).cast("int").alias("session_rank")
+    kept.select(*todays.columns, rank).write.mode("overwrite").parquet(state.facts_path(day))
+    remove_run_folder(spark, folder)
+
+
+def _merged(todays: DataFrame, known: DataFrame, date: Column, p: CohortParams) -> DataFrame:
+    """What is known about the visitors of ``todays`` sessions after that day. Sessions beyond the horizon only count as observed."""
+    first = F.min(F.struct("session_id", platform().alias("platform"), F.col("medium").alias("medium"), channel().alias("channel")))
+    new = todays.groupBy("visitor_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(signed_in()).alias("n_signed_in"), first.alias("new_first")
+    )
+    first_dt = F.coalesce("latest.first_dt", date)
+    kept = F.when(date <= F.date_add(first_dt, p.horizon_days), 1).otherwise(0)
+    none = F.lit(0).cast("bigint")
+    counted = new.join(known, "visitor_id", "left").select(
+        "visitor_id",
+        first_dt.alias("first_dt"),
+        F.coalesce("latest.session_count", none).alias("earlier_count"),
+        (F.coalesce("latest.session_count", none) + F.col("n") * kept).alias("session_count"),
+        (F.coalesce("latest.signed_in_count", none) + F.col("n_signed_in") * kept).alias("signed_in_count"),
+        (F.coalesce("latest.observed_count", none) + F.col("n")).alias("observed_count"),
+        F.struct(
+            *[
+                F.when(F.col("latest").isNotNull(), F.col(f"latest.first_{c}")).otherwise(F.col(f"new_first.{c}")).alias(c)
+                for c in ("platform", "medium", "channel")
+            ]
+        ).alias("first"),
+    )
+    return counted.select("visitor_id", "first_dt", "earlier_count", "signed_in_count", *cohorts.profile_columns(p))
 
 
 def session_facts_incremental(

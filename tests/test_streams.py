@@ -172,6 +172,13 @@ def test_incremental_day_processed_twice(spark):
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
 
 
+def test_incremental_stores_each_session_once(spark):
+    s, source = _journeys(spark), f"journeys-{os.getpid()}-once"
+    table = incremental.session_facts_incremental(spark, s, source, SHORT)
+    stored = spark.read.parquet(incremental.FactsState(spark, source).facts)
+    assert stored.count() == table.count() > stored.select("visitor_id").distinct().count()
+
+
 # Approximate jobs ---------------------------------------------------------------------
 
 
