@@ -158,10 +158,11 @@ def near_duplicates(
     named = distinct.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "fingerprint")
     links = save_at(_links(named, most_bits), f"{folder}/links")
     groups = connected_components(links, "a", "b")
-    components = distinct.join(groups, F.col("first_id") == F.col("node"), "left").select(
+    # These tables grow with the documents, and several would be broadcast through the driver at once without the hints.
+    components = distinct.join(groups.hint("merge"), F.col("first_id") == F.col("node"), "left").select(
         F.col("fingerprint").alias("print"), F.coalesce("component", "first_id").alias("component_id")
     )
     components = save_at(components, f"{folder}/components")
-    return prints.join(components, F.col("fingerprint") == F.col("print")).select(
+    return prints.join(components.hint("merge"), F.col("fingerprint") == F.col("print")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -11,7 +11,8 @@ from cartpath.sources.tables import remove_run_folder, run_folder, save_at
 
 def _with_smallest(links: DataFrame) -> DataFrame:
     """Links ``(u, v)`` with ``low``, the smallest of ``u`` and all its neighbours."""
-    low = links.groupBy("u").agg(F.min("v").alias("low"))
+    # One row per node: shuffled, as the driver would have to hold it for a broadcast.
+    low = links.groupBy("u").agg(F.min("v").alias("low")).hint("merge")
     return join_back(links, low, ["u"], "low").withColumn("low", F.least("u", "low"))
 
 

@@ -29,8 +29,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     rows = _numbered(spark, docs)
     groups = simhash.near_duplicates(rows, id_col="__row", words=4, most_bits=4).select(F.col("doc_id").alias("__row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
-    kept = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first).select("first.__row")
-    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
+    # Both tables have rows for most documents, too many to be broadcast through the driver.
+    kept = groups.join(rows.select("__row", "doc_id").hint("merge"), "__row").groupBy("component_id").agg(first).select("first.__row")
+    return rows.join(kept.hint("merge"), "__row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,3 +30,11 @@ def test_rows_without_an_id_and_repeated_rows(spark):
     clean = [(None, first), (None, second), (3, third), (9, fourth)]
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([*clean, (None, passage)], key=str)
     assert sorted(map(tuple, corpus_pipeline.drop_benchmark_leaks(spark, kept, folder).collect()), key=str) == sorted(clean, key=str)
+
+
+def test_near_duplicates_are_joined_without_a_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"text number {i // 2}") for i in range(20)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.count() == 10
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

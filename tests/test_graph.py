@@ -48,3 +48,8 @@ def test_chain_numbered_from_both_ends_needs_few_rounds(spark, monkeypatch):
     monkeypatch.setattr(graph, "save_at", lambda df, path: stored.append(path) or save(df, path))
     assert set(_run(spark, list(zip(order, order[1:], strict=False))).values()) == {0}
     assert len(stored) <= 16
+
+
+def test_smallest_neighbours_are_joined_without_a_broadcast(spark):
+    plan = graph._with_smallest(spark.range(9).selectExpr("id AS u", "id + 1 AS v"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
