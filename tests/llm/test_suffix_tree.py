@@ -82,3 +82,59 @@ def test_nothing_to_learn_from_or_to_score(spark):
     [row] = suffix_tree.score(_rows(spark, ["a b"]), tree, words).collect()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
     assert suffix_tree.score(none, tree, words).collect() == []
+
+
+def _plain_scores(learnt: list[str], asked: list[str], depth: int, divergence: float) -> list[float]:
+    """The tree's scores, from counts of every sequence in plain dictionaries."""
+    counts = [Counter() for _ in range(depth + 1)]
+    for text in learnt:
+        words = _words(text)
+        for length, count in enumerate(counts):
+            count.update(tuple(words[i : i + length + 1]) for i in range(len(words) - length))
+    slots = sum(counts[0].values()) + len(counts[0]) + 1
+    followers = {}
+    for count in counts[1:]:
+        for sequence, n in count.items():
+            followers.setdefault(sequence[:-1], {})[sequence[-1]] = n
+    kept = {}
+
+    def probability(context: tuple[str, ...], word: str) -> float:
+        if not context:
+            return (counts[0][word,] + 1) / slots
+        below = probability(context[1:], word)
+        return own(context, word, below) if kept.get(context) else below
+
+    def own(context: tuple[str, ...], word: str, below: float) -> float:
+        after = followers[context]
+        return (max(after.get(word, 0) - 1, 0) + len(after) * below) / sum(after.values())
+
+    for context in sorted(followers, key=len):
+        after, gain = followers[context], 0
+        for word, n in after.items():
+            below = probability(context[1:], word)
+            # A word seen once counts with what the state leaves to its suffix.
+            gain += n * math.log(own(context, word, below) / below)
+        kept[context] = gain >= divergence * sum(after.values())
+    return [
+        sum(math.log10(probability(tuple(words[max(0, i - depth) : i]), word)) for i, word in enumerate(words))
+        for words in map(_words, asked)
+    ]
+
+
+@pytest.mark.parametrize("share", [1e-9, 0.02, 1.0])
+def test_scores_match_plain_counts_wherever_weights_are_looked_up(spark, share):
+    learnt = _texts(60, 4)
+    asked = [*_texts(10, 5), *learnt[:3], learnt[0], "", None, "a", "c x unheard c"]
+    params = suffix_tree.TreeParams(symbol_share=share, sequence_share=share, depth=3)
+    tree, words = suffix_tree.train(_rows(spark, learnt), params)
+    rows = sorted(suffix_tree.score(_rows(spark, asked), tree, words).collect())
+    assert [r.score for r in rows] == pytest.approx(_plain_scores(learnt, asked, 3, params.divergence))
+
+
+def test_a_sequence_seen_twice_counts_in_a_large_corpus(spark):
+    # Made-up filler: its tokens make two occurrences a tiny share of all.
+    learnt = ["one two three", "one two three", *["filler " * 50_000] * 40]
+    tree, words = suffix_tree.train(_rows(spark, learnt))
+    [row] = suffix_tree.score(_rows(spark, ["one two three"]), tree, words).collect()
+    assert row.score > row.base_score + 5
+    assert row.score == pytest.approx(_plain_scores(learnt, ["one two three"], 2, 1e-3)[0])
