@@ -12,6 +12,7 @@ import os
 import struct
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,16 @@ from cartpath.sources.tables import run_folder, save_at
 
 SKIPPABLE, SEEKABLE, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 MISSING_ID = -(1 << 63)
-PIECE_BYTES = 8 << 20
-MOST_WORDS = 2_000_000
+PIECE_BYTES = 2 << 20
+MOST_WORDS = 300_000
 
 
 class WordTokenizer:
-    """Token ids of texts from the ids of their words, each distinct word encoded once.
+    """Token ids of texts from the ids of their words, each distinct word of a piece encoded once.
 
-    Right for tokenizers that drop white space and never look across it. What has been
-    encoded is kept for the next texts, up to ``MOST_WORDS`` words.
+    Right for tokenizers that drop white space and never look across it. Words that a piece
+    repeats are kept for the next texts, up to ``MOST_WORDS``. Most different words of a corpus occur
+    once or twice in it, so memory doesn't grow with the texts seen.
     """
 
     def __init__(self, path: str):
@@ -47,40 +49,44 @@ class WordTokenizer:
 
     def _clear(self) -> None:
         self.words = pa.array([], pa.large_string())
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int32)
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, sizes = [self.ids], []
-        for first in range(0, len(words), 10_000):
-            found = self.tokenizer.encode_batch_fast(words.slice(first, 10_000).to_pylist(), add_special_tokens=False)
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` in order, and how many each has."""
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int32)]
+        for first in range(0, len(words), 2_000):
+            found = self.tokenizer.encode_batch_fast(words.slice(first, 2_000).to_pylist(), add_special_tokens=False)
             found = [x.ids for x in found]
-            sizes += map(len, found)
-            ids.append(np.fromiter((i for x in found for i in x), np.uint32))
-        self.ids = np.concatenate(ids)
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)])
-        self.words = pa.concat_arrays([self.words, words])
+            sizes.append(np.fromiter(map(len, found), np.int32, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _keep(self, words: pa.Array, ids: np.ndarray, sizes: np.ndarray, repeated: np.ndarray) -> None:
+        if len(self.words) + np.count_nonzero(repeated) > MOST_WORDS:
+            self._clear()
+        room = repeated & (np.cumsum(repeated) <= MOST_WORDS)
+        self.words = pa.concat_arrays([self.words, words.filter(pa.array(room))])
+        self.ids = np.concatenate([self.ids, ids[np.repeat(room, sizes)]])
+        self.sizes = np.concatenate([self.sizes, sizes[room]])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, ``end_id`` after each text, and where each text ends."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
         coded = lists.flatten().dictionary_encode()
-        at = pc.index_in(coded.dictionary, value_set=self.words)
-        if at.null_count:
-            if len(self.words) + at.null_count > MOST_WORDS:
-                self._clear()
-                at = pa.nulls(len(coded.dictionary), pa.int32())
-            new = coded.dictionary.filter(at.is_null())
-            known = len(self.words)
-            self._learn(new)
-            place = at.to_numpy(zero_copy_only=False)
-            missing = np.isnan(place)
-            place[missing] = known + np.arange(len(new))
-            at = pa.array(place.astype(np.int64))
-        word = at.to_numpy().astype(np.int64)[coded.indices.to_numpy()]
-        begin, size = self.ends[word], self.ends[word + 1] - self.ends[word]
-        done = np.concatenate([[0], np.cumsum(size)])
+        indices = coded.indices.to_numpy()
+        place = pc.fill_null(pc.index_in(coded.dictionary, value_set=self.words), -1).to_numpy().copy()
+        missing = place < 0
+        new = coded.dictionary.filter(pa.array(missing))
+        new_ids, new_sizes = self._encode_words(new)
+        place[missing] = len(self.words) + np.arange(len(new))
+        ids, sizes = np.concatenate([self.ids, new_ids]), np.concatenate([self.sizes, new_sizes])
+        self._keep(new, new_ids, new_sizes, np.bincount(indices, minlength=len(missing))[missing] > 1)
+
+        word = place[indices]
+        begin, size = (np.cumsum(sizes, dtype=np.int64) - sizes)[word], sizes[word]
+        done = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
         text_ends = done[np.cumsum(pc.list_value_length(lists).to_numpy())]
-        ids = self.ids[np.repeat(begin - done[:-1], size) + np.arange(done[-1])]
+        ids = ids[np.repeat(begin - done[:-1], size) + np.arange(done[-1])]
         return np.insert(ids, text_ends, end_id), text_ends + np.arange(1, len(texts) + 1)
 
 

@@ -35,6 +35,19 @@ def test_ids_equal_the_tokenizer_on_whole_texts(spark, path):
         start += r["n_tokens"]
 
 
+def test_only_repeated_words_are_kept_between_texts(path, monkeypatch):
+    monkeypatch.setattr(token_files, "MOST_WORDS", 5)
+    encoder = token_files.WordTokenizer(path)
+    for i in range(20):
+        text = f"once{i} often often again{i} again{i} Often"  # made up for the test
+        ids, ends = encoder.encode(pa.array([text, None, text[::-1]]), 1)
+        whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in (text, "", text[::-1])]
+        assert ids.tolist() == [x for t in whole for x in [*t, 1]]
+        assert ends.tolist() == np.cumsum([len(t) + 1 for t in whole]).tolist()
+        kept = encoder.words.to_pylist()
+        assert len(kept) <= 5 and not any(w.startswith("once") for w in kept)
+
+
 def test_no_rows(spark, path):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert token_files.read_token_files(token_files.write_token_files(none, path, 1)).count() == 0
