@@ -20,7 +20,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.llm.batches import pieces, text_bytes
@@ -104,19 +104,17 @@ def _links(prints: DataFrame, most: int) -> DataFrame:
     """Links ``(a, b)`` between documents that stand for distinct fingerprints, enough to connect every group."""
     # A few megabytes of fingerprints have many times as much in cells, so they are dealt out to more tasks than their size asks for.
     dealt = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-    cells = dealt.select("doc_id", "fingerprint", F.explode(_cells(F.col("fingerprint"), most)).alias("cell"))
-    # Spark sizes this table by the fingerprints too, and would broadcast it through the driver without the hint.
-    shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").hint("merge")
+    cells = dealt.select("fingerprint", F.explode(_cells(F.col("fingerprint"), most)).alias("cell"))
+    # A window instead of counts joined back: each cell has a row for every choice of groups, too many to shuffle twice.
+    shared = cells.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("cell"))).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
-    member = F.struct("doc_id", "fingerprint")
     groups = (
-        cells.join(shared, "cell")
-        .withColumn("blocks", blocks)
+        shared.withColumn("blocks", blocks)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         .where(F.size("members") > 1)
         .select("members")
         .distinct()
@@ -125,17 +123,18 @@ def _links(prints: DataFrame, most: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("members")
-            flat = lists.flatten()
-            docs = flat.field("doc_id").to_numpy()
-            found = flat.field("fingerprint").to_numpy().view(np.uint64)
+            found = lists.flatten().to_numpy()
             ends = np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
             links = []
             for a, b in zip(ends, ends[1:], strict=False):
-                links += [(docs[a + i], docs[a + j]) for i, j in spanning_links(found[a:b], most)]
+                links += [(found[a + i], found[a + j]) for i, j in spanning_links(found[a:b].view(np.uint64), most)]
             pairs = np.array(links, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["left", "right"])
 
-    return groups.mapInArrow(run, "a long, b long").distinct()
+    links = groups.mapInArrow(run, "left long, right long").distinct()
+    for end, name in (("left", "a"), ("right", "b")):
+        links = links.join(prints.select(F.col("fingerprint").alias(end), F.col("doc_id").alias(name)).hint("merge"), end)
+    return links.select("a", "b")
 
 
 def near_duplicates(

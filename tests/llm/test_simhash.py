@@ -61,6 +61,15 @@ def test_cells_are_neither_broadcast_nor_made_by_few_tasks(spark, tmp_path):
     assert "REPARTITION_BY_NUM" in plan
 
 
+def test_cells_are_made_and_shuffled_once(spark, tmp_path):
+    prints = spark.range(2000).selectExpr("id AS doc_id", "xxhash64(id div 2) ^ (id % 2) AS fingerprint")
+    prints.write.parquet(str(tmp_path / "prints"))
+    links = simhash._links(spark.read.parquet(str(tmp_path / "prints")), 4)
+    assert {frozenset(x) for x in links.collect()} >= {frozenset((i, i + 1)) for i in range(0, 2000, 2)}
+    ran = links._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert ran.count("Generate explode(array(xxhash64") == 1
+
+
 def test_spanning_links_connect_what_all_pairs_connect():
     rng = random.Random(1)
     centre = rng.getrandbits(64)
