session_facts_incremental: read the session log once for all arrived days

Symptom: Every arriving day scanned the whole session log again, and each day of the cohort window also joined with all visitors of the lookback year.
Evidence: With 60 days in 72,216 sessions the log was scanned 62 times: 5.44 million rows read, 24.6 MB shuffled, 1,336 stages, 64 CPU seconds in tasks.
Fix: The new visitors are found once, and the sessions of the cohort are stored by day in one pass; each day then opens its own folder only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2942 -> 1448 s, shuffle 2.47 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 11.54 -> 2.30 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 152 -> 232 MB; at 6 GB of input CPU 5608 -> 3259 s, shuffle 15.73 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 68.67 -> 13.87 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 411 -> 436 MB; with hot keys, at 1 GB of input CPU 2192 -> 1381 s, shuffle 2.47 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 11.54 -> 2.30 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 152 -> 232 MB.

@@ -1,10 +1,12 @@
 """Incremental maintenance of the session dashboard table, one arriving day at a time.
 
-Days of web sessions arrive in order. For a day inside the observation
-window the job
+Days of web sessions arrive in order. The log is read once for all days that
+have arrived since the last run, and the sessions of the cohort's visitors are set
+aside by day: inside the cohort window those of visitors absent from the lookback
+year, after it those of all who have joined. For a day inside the observation
+window the job then
 
-1. finds the day's cohort visitors: those known from earlier days and, inside the
-   cohort window, those absent from the lookback year;
+1. looks up what earlier days stored about the day's visitors;
 2. merges the day's sessions into what is stored about these visitors (counts,
    first session, type) and stores the result, partition = day;
 3. stores the day's dashboard rows with their final rank, partition = day;
@@ -113,6 +115,30 @@ def _empty_facts(spark: SparkSession, sessions: DataFrame, p: CohortParams) -> D
     return cohorts.session_facts(sessions.limit(0), p)
 
 
+def _store_days(state: FactsState, sessions: DataFrame, days: Sequence[str], p: CohortParams, lookback: DataFrame, folder: str) -> T.StructType:
+    """Store the cohort's sessions of ``days`` in a folder for each day and return their columns, so that no day reads all ``sessions`` again.
+
+    Inside the cohort window these are the sessions of visitors absent from ``lookback``, after it those of all who have joined.
+    """
+    joining = F.col("dt").isin([day for day in days if p.cohort_start <= day_date(day) <= p.cohort_end])
+    new = not_in(sessions.where(joining).select("visitor_id").distinct(), lookback, "visitor_id", null_aware=p.null_aware)
+    members = new.select(F.col("visitor_id").alias("member"), F.lit(True).alias("new")).unionByName(
+        state.visitor_days().select(F.col("visitor_id").alias("member"), F.lit(False).alias("new")).distinct()
+    )
+    rows = sessions.where(F.col("dt").isin(list(days))).select(*cohorts.session_columns())
+    rows = rows.join(members, (F.col("visitor_id") == F.col("member")) & (F.col("new") | ~joining), "left_semi")
+    rows.hint("rebalance", "dt").write.partitionBy("dt").parquet(folder)
+    return rows.schema
+
+
+def _stored_day(spark: SparkSession, folder: str, day: str, schema: T.StructType) -> DataFrame:
+    """The sessions of one day from ``_store_days``. Only its own folder is opened, so that Spark knows how small a day is."""
+    path = f"{folder}/dt={day}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(path).select(*schema.fieldNames())
+
+
 def merge_day(
     state: FactsState,
     sessions: DataFrame,
@@ -124,26 +150,25 @@ def merge_day(
 
     ``lookback`` holds the distinct visitor ids of the lookback year.
     """
-    spark, date = state.spark, F.lit(day).cast("date")
+    folder = run_folder(state.spark, "arriving_day")
+    schema = _store_days(state, sessions, [day], p, lookback, f"{folder}/sessions")
+    _merge_stored(state, _stored_day(state.spark, f"{folder}/sessions", day, schema), day, p)
+    remove_run_folder(state.spark, folder)
+
+
+def _merge_stored(state: FactsState, todays: DataFrame, day: str, p: CohortParams) -> None:
+    """Fold the cohort's sessions of ``day`` into the table."""
     joining = p.cohort_start <= day_date(day) <= p.cohort_end
-    if not joining and not path_exists(spark, state.visitors):
+    if not joining and not path_exists(state.spark, state.visitors):
         return
-    folder = run_folder(spark, "arriving_day")
-    # Stored first, so that Spark knows how small a day is and brings its visitors to those stored, not the other way round.
-    arrived = save_at(sessions.where(F.col("dt") == F.lit(day)).select(*cohorts.session_columns()), f"{folder}/sessions")
-    seen = arrived.select("visitor_id").distinct()
-    earlier = state.visitor_days().where(as_date("day") < date).join(seen, "visitor_id")
-    known = save_at(_latest(earlier, earlier.columns), f"{folder}/known")
-    members = not_in(seen, lookback, "visitor_id", null_aware=p.null_aware) if joining else known
-    todays = arrived.join(members.select("visitor_id"), "visitor_id", "left_semi").select(*arrived.columns)
-
-    visitors = save_at(_merged(todays, known, date, p), state.visitors_path(day))
+    date = F.lit(day).cast("date")
+    earlier = state.visitor_days().where(as_date("day") < date).join(todays.select("visitor_id").distinct(), "visitor_id")
+    visitors = save_at(_merged(todays, _latest(earlier, earlier.columns), date, p), state.visitors_path(day))
     numbered = number_rows(todays, "visitor_id", "dt", "session_id", "number")
     before = visitors.select("visitor_id", F.struct("first_dt", "earlier_count").alias("before"))
     kept = join_back(numbered, before, ["visitor_id"], "before").where(date <= F.date_add("before.first_dt", p.horizon_days))
     rank = (F.col("before.earlier_count") + F.col("number")).cast("int").alias("session_rank")
     kept.select(*todays.columns, rank).write.mode("overwrite").parquet(state.facts_path(day))
-    remove_run_folder(spark, folder)
 
 
 def _merged(todays: DataFrame, known: DataFrame, date: Column, p: CohortParams) -> DataFrame:
@@ -189,23 +214,18 @@ def session_facts_incremental(
     pending = [
         day for day in days if last_day is None or day_date(day) > day_date(last_day)
     ]
-    last_pending = pending[-1] if pending else None
-    lookback = None
-    for day in pending:
-        if p.cohort_start <= day_date(day) <= p.observe_end:
-            if lookback is None:
-                # The lookback year closes before the cohort window opens, so its
-                # visitor set is final by now; keep it once for all merge days.
-                lookback = (
-                    scan_date_range(sessions, p.lookback_start, p.lookback_end)
-                    .select("visitor_id")
-                    .distinct()
-                    .checkpoint()
-                )
-            merge_day(state, sessions, day, p, lookback)
-            state.record(day, state.facts)
-        elif day == last_pending:
+    window = [day for day in pending if p.cohort_start <= day_date(day) <= p.observe_end]
+    if window:
+        folder = run_folder(spark, "arriving_days")
+        # The lookback year closes before the cohort window opens, so its visitor set is final by now.
+        lookback = save_at(scan_date_range(sessions, p.lookback_start, p.lookback_end).select("visitor_id").distinct(), f"{folder}/lookback")
+        schema = _store_days(state, sessions, window, p, lookback, f"{folder}/sessions")
+        for day in window:
+            _merge_stored(state, _stored_day(spark, f"{folder}/sessions", day, schema), day, p)
             state.record(day, state.facts)
+        remove_run_folder(spark, folder)
+    if pending and pending[-1] not in window:
+        state.record(pending[-1], state.facts)
     return state.current_facts(_empty_facts(spark, sessions, p))
 
 

@@ -179,6 +179,22 @@ def test_incremental_stores_each_session_once(spark):
     assert stored.count() == table.count() > stored.select("visitor_id").distinct().count()
 
 
+def test_incremental_reads_the_log_once_for_all_days(spark):
+    s = _journeys(spark).unionByName(sessions_df(spark, [dict(session_id=f"n{i}", visitor_id=None, dt=f"2021-01-0{i}") for i in (1, 5)]))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = incremental.session_facts_incremental(spark, s.mapInArrow(counted, s.schema), f"journeys-{os.getpid()}-read", SHORT)
+    # The list of days, the lookback, the cohort's first days and its sessions: four scans, though six days arrive.
+    assert read.value <= 4 * s.count()
+    full = cohorts.session_facts(cohorts.cohort_sessions(s, cohorts.new_visitors(s, SHORT), SHORT), SHORT)
+    assert table.exceptAll(full).count() == 0 and full.exceptAll(table).count() == 0
+
+
 # Approximate jobs ---------------------------------------------------------------------
 
 
