op7_near_duplicate_documents: shuffle fingerprints by shared groups, not by cell

Symptom: To find similar documents, each fingerprint was copied into 70 grid cells, and all the copies were shuffled.
Evidence: Over 0.10 GB of documents 51.2 MB were shuffled, 46.3 of them in 3.3 million cell rows; the largest task took 67 MB of memory.
Fix: Cells that have three groups of segments in common share a place. A fingerprint is sent to its 23 places, and the cells are made after the shuffle, in twice as many tasks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 531 -> 484 s, shuffle 0.87 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 373 -> 71 MB; at 6 GB of input CPU 3235 -> 3000 s, shuffle 9.79 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 6.32 GB, longest task 37 -> 64 s, peak JVM execution memory of a task 319 -> 337 MB; with hot keys, at 0.6 GB of input CPU 486 -> 518 s, shuffle 0.73 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 373 -> 107 MB.

@@ -74,14 +74,41 @@ def _counts_column(x: Column) -> Column:
     return x.bitwiseOR(half).bitwiseAND(low).bitwiseOR(F.shiftleft(x.bitwiseAND(half).bitwiseAND(low), 1))
 
 
-def _cells(x: Column, most: int) -> Column:
-    """The grid cells of a fingerprint: one for each choice of groups that may have equal counts."""
+def _choices(groups: int) -> dict[tuple[int, ...], list[tuple[int, ...]]]:
+    """All choices of ``EQUAL_GROUPS`` groups, each under one of few smaller choices that it contains."""
+    left, found = set(combinations(range(groups), EQUAL_GROUPS)), {}
+    while left:
+        part = max(combinations(range(groups), EQUAL_GROUPS - 1), key=lambda part: sum(set(part) <= set(c) for c in left))
+        found[part] = sorted(c for c in left if set(part) <= set(c))
+        left -= set(found[part])
+    return found
+
+
+def _cells(prints: DataFrame, most: int, tasks: int) -> DataFrame:
+    """``(fingerprint, place, cell)``: a grid cell for each choice of groups that may have equal counts.
+
+    Cells that have all but one group in common are in the same place. Fingerprints are sent to their places, which
+    are far fewer than their cells, and the cells are made there.
+    """
     groups = most + EQUAL_GROUPS
-    masks = [sum(3 << 2 * s for s in range(32) if s % groups == g) for g in range(groups)]
-    counts = _counts_column(x)
-    chosen = [sum(m) for m in combinations(masks, EQUAL_GROUPS)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in chosen]
-    return F.array(*[F.xxhash64(F.lit(i), counts.bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
+
+    def mask(chosen: Iterable[int]) -> int:
+        bits = sum(3 << 2 * s for s in range(32) if s % groups in chosen)
+        return bits - (1 << 64) if bits >> 63 else bits
+
+    def by_part(masks: Iterable[int]) -> Column:
+        return F.get(F.array(*[F.lit(m).cast("long") for m in masks]), F.col("part"))
+
+    choices, counts = _choices(groups), _counts_column(F.col("fingerprint"))
+    sent = prints.select("fingerprint", F.explode(F.array(*map(F.lit, range(len(choices))))).alias("part"))
+    place = F.xxhash64("part", counts.bitwiseAND(by_part(map(mask, choices))))
+    sent = sent.withColumn("place", place).repartition(tasks, "place")
+    # Where a place has fewer cells than others, empty masks fill the list up.
+    longest = max(map(len, choices.values()))
+    masks = [by_part(mask(c[k]) if k < len(c) else 0 for c in choices.values()) for k in range(longest)]
+    cells = F.array(*[F.xxhash64(m, counts.bitwiseAND(m)) for m in masks])
+    empty = F.xxhash64(F.lit(0).cast("long"), F.lit(0).cast("long"))
+    return sent.select("fingerprint", "place", F.explode(cells).alias("cell")).where(F.col("cell") != empty)
 
 
 def spanning_links(prints: np.ndarray, most: int) -> list[tuple[int, int]]:
@@ -103,17 +130,17 @@ def spanning_links(prints: np.ndarray, most: int) -> list[tuple[int, int]]:
 def _links(prints: DataFrame, most: int) -> DataFrame:
     """Links ``(a, b)`` between documents that stand for distinct fingerprints, enough to connect every group."""
     # A few megabytes of fingerprints have many times as much in cells, so they are dealt out to more tasks than their size asks for.
-    dealt = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-    cells = dealt.select("fingerprint", F.explode(_cells(F.col("fingerprint"), most)).alias("cell"))
-    # A window instead of counts joined back: each cell has a row for every choice of groups, too many to shuffle twice.
-    shared = cells.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("cell"))).where("n > 1")
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = _cells(prints.repartition(tasks, "doc_id"), most, 2 * tasks)
+    # A window instead of counts joined back: each cell has a row for every choice of groups, too many to shuffle.
+    shared = cells.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("place", "cell"))).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     groups = (
         shared.withColumn("blocks", blocks)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .groupBy("place", "cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         .where(F.size("members") > 1)
         .select("members")

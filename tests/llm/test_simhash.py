@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import xxhash
@@ -70,6 +71,18 @@ def test_cells_are_made_and_shuffled_once(spark, tmp_path):
     assert ran.count("Generate explode(array(xxhash64") == 1
 
 
+def test_fingerprints_are_shuffled_by_place_and_not_by_cell(spark):
+    choices = simhash._choices(8)
+    assert sorted(c for found in choices.values() for c in found) == list(combinations(range(8), 4))
+    assert all(set(part) < set(c) for part, found in choices.items() for c in found) and len(choices) <= 24
+    # Made-up fingerprints, among them 0 and one with all bits set.
+    prints = spark.createDataFrame([(i, x) for i, x in enumerate([0, -1, 5, 1 << 62, -(1 << 63)])], "doc_id long, fingerprint long")
+    cells = simhash._cells(prints, 4, 3)
+    assert {r["count"] for r in cells.distinct().groupBy("fingerprint").count().collect()} == {70} and cells.count() == 5 * 70
+    plan = simhash._links(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(place") == 1 and "hashpartitioning(cell" not in plan
+
+
 def test_spanning_links_connect_what_all_pairs_connect():
     rng = random.Random(1)
     centre = rng.getrandbits(64)
