@@ -215,6 +215,14 @@ def session_facts(cohort: DataFrame, p: CohortParams = DEFAULT) -> DataFrame:
     return enriched_sessions(cohort, p, ranked=True).select(*SESSION_FACT_COLUMNS)
 
 
+def active_days(sessions: DataFrame) -> DataFrame:
+    """``(visitor_id, day)``: the days on which each visitor was seen, those of one visitor in one partition.
+
+    Days are gathered by visitor alone, so that a window over a visitor's days needs no further shuffle.
+    """
+    return sessions.groupBy("visitor_id").agg(F.collect_set(as_date("dt")).alias("days")).select("visitor_id", F.explode("days").alias("day"))
+
+
 def rolling_session_facts(sessions: DataFrame, last_day: _dt.date, p: CohortParams = DEFAULT) -> DataFrame:
     """The dashboard table of every cohort that is observed to its end by ``last_day``, marked with ``cohort_start``.
 
@@ -230,8 +238,7 @@ def rolling_session_facts(sessions: DataFrame, last_day: _dt.date, p: CohortPara
     last_start = p.cohort_start + _dt.timedelta(days=(last_day - p.observe_end).days // window * window)
     sessions = scan_date_range(sessions, p.lookback_start, last_start + _dt.timedelta(days=observed)).where(F.col("visitor_id").isNotNull())
 
-    days = sessions.select("visitor_id", as_date("dt").alias("day")).distinct()
-    days = days.withColumn("before", F.lag("day").over(Window.partitionBy("visitor_id").orderBy("day")))
+    days = active_days(sessions).withColumn("before", F.lag("day").over(Window.partitionBy("visitor_id").orderBy("day")))
     number = F.floor(F.datediff("day", F.lit(p.cohort_start)) / window).cast("int")
     days = days.withColumn("cohort_start", F.date_add(F.lit(p.cohort_start), number * window))
     unseen = F.col("before").isNull() | (F.col("before") < F.date_sub("cohort_start", lookback))

@@ -527,3 +527,11 @@ def test_daily_visitor_estimate_is_close_at_every_size(spark):
     got = {r["dt"]: r["visitors_estimate"] for r in visitors.approx_daily_visitors(rows).collect()}
     assert got.pop("2021-01-05") == 0
     assert all(abs(got[day] - n) <= 0.03 * n for day, n in sizes.items())
+
+
+def test_active_days_are_shuffled_once(spark):
+    seen = [("a", "2021-01-01"), ("a", "2021-01-01"), ("a", "2021-01-03"), ("b", "2021-01-02"), (None, "2021-01-02"), ("c", None)]
+    days = cohorts.active_days(sessions_df(spark, [dict(session_id=str(i), visitor_id=v, dt=d) for i, (v, d) in enumerate(seen)]))
+    assert sorted((r.visitor_id or "", str(r.day)) for r in days.collect()) == [("", "2021-01-02"), ("a", "2021-01-01"), ("a", "2021-01-03"), ("b", "2021-01-02")]
+    before = days.withColumn("before", F.lag("day").over(Window.partitionBy("visitor_id").orderBy("day")))
+    assert before._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
